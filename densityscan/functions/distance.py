@@ -93,14 +93,23 @@ class Metric:
     name: str
     distance: Callable[[Sequence[Column], Sequence[Column]], Column]
     cell_keys: Callable[[Column, float], list[Column]]
+    # Side of a cube whose points are all within eps of each other, given
+    # (eps, dims); None when the metric has no such cube.
+    linked_side: Callable[[float, int], float] | None = None
 
     def __call__(self, a: Sequence[Column], b: Sequence[Column]) -> Column:
         return self.distance(a, b)
 
 
-EUCLIDEAN = Metric("euclidean", euclidean_distance, _linear_cell_keys)
-MANHATTAN = Metric("manhattan", manhattan_distance, _linear_cell_keys)
-CHEBYSHEV = Metric("chebyshev", chebyshev_distance, _linear_cell_keys)
+# A small margin keeps points on opposite corners of a cube strictly inside eps
+# after rounding.
+_SHRINK = 1.0 - 1e-9
+
+EUCLIDEAN = Metric(
+    "euclidean", euclidean_distance, _linear_cell_keys, lambda eps, d: eps / math.sqrt(d) * _SHRINK
+)
+MANHATTAN = Metric("manhattan", manhattan_distance, _linear_cell_keys, lambda eps, d: eps / d * _SHRINK)
+CHEBYSHEV = Metric("chebyshev", chebyshev_distance, _linear_cell_keys, lambda eps, d: eps * _SHRINK)
 CANBERRA = Metric("canberra", canberra_distance, _canberra_cell_keys)
 
 METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN, CHEBYSHEV, CANBERRA)}

@@ -61,6 +61,29 @@ def _with_internal(points: DataFrame, coords, dims, by) -> tuple[DataFrame, Layo
     return out, layout
 
 
+def _cell_representatives(
+    pos: DataFrame, core_pos: DataFrame, layout: Layout, settings: DbscanSettings
+) -> DataFrame:
+    """``pos_id, rep`` for core positions: the smallest core position in the same small cell.
+
+    Cells are small enough that all their points are within eps of each other
+    (side ``eps / sqrt(d)`` for Euclidean distance), so their core points are
+    linked directly. Replacing each by one representative before connected
+    components is exact and removes the quadratic number of links inside
+    dense spots from the iterative part.
+    """
+    side_of = settings.metric.linked_side
+    core = pos.join(core_pos, "pos_id").select("pos_id", *layout.keys, *layout.coords)
+    if side_of is None:
+        return core.select("pos_id", F.col("pos_id").alias("rep"))
+    side = side_of(settings.eps, layout.dims)
+    cells = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f"_f{i}") for i, c in enumerate(layout.coords)]
+    keyed = core.select("pos_id", *layout.keys, *cells)
+    fkeys = [*layout.keys, *[f"_f{i}" for i in range(layout.dims)]]
+    rep = keyed.groupBy(*fkeys).agg(F.min("pos_id").alias("rep"))
+    return keyed.join(rep, fkeys).select("pos_id", "rep")
+
+
 def label_positions(
     points: DataFrame,
     coords: str | Sequence[str],
@@ -72,13 +95,28 @@ def label_positions(
     internal, layout = _with_internal(points, coords, dims, by)
     pos = persist(collapse_positions(internal.select("point_id", *layout.keys, *layout.coords), layout))
     pairs = persist(position_pairs(pos, layout, settings.eps, settings.metric))
-    counts = position_counts(pos, pairs)
+    counts = persist(position_counts(pos, pairs))
     mp = settings.min_pts
-    na = counts.select(F.col("pos_id").alias("a"), (F.col("n_neighbors") >= mp).alias("core_a"))
-    nb = counts.select(F.col("pos_id").alias("b"), (F.col("n_neighbors") >= mp).alias("core_b"))
-    flagged = pairs.select("a", "b").join(na, "a").join(nb, "b")
-    core_links = flagged.where(F.col("core_a") & F.col("core_b")).select("a", "b")
-    comps = connected_components(core_links, "a", "b")
+    core_pos = counts.where(F.col("n_neighbors") >= mp).select("pos_id")
+    reps = _cell_representatives(pos, core_pos, layout, settings)
+    na = persist(
+        counts.join(reps, "pos_id", "left").select(
+            F.col("pos_id").alias("a"),
+            (F.col("n_neighbors") >= mp).alias("core_a"),
+            F.col("rep").alias("rep_a"),
+        )
+    )
+    nb = na.select(F.col("a").alias("b"), F.col("core_a").alias("core_b"), F.col("rep_a").alias("rep_b"))
+    # read twice (core links, border links), so kept
+    flagged = persist(pairs.select("a", "b").join(na, "a").join(nb, "b"))
+    rep_links = (
+        flagged.where(F.col("core_a") & F.col("core_b") & (F.col("rep_a") != F.col("rep_b")))
+        .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+    )
+    rep_roots = connected_components(rep_links, "a", "b")
+    comps = reps.join(rep_roots.select(F.col("node").alias("rep"), "root"), "rep", "left").select(
+        F.col("pos_id").alias("node"), F.coalesce("root", "rep").alias("root")
+    )
     info = pos.join(counts, "pos_id").withColumn("is_core", F.col("n_neighbors") >= mp)
     core = info.where("is_core").select("pos_id").join(
         comps.select(F.col("node").alias("pos_id"), "root"), "pos_id", "left"
@@ -109,7 +147,7 @@ def label_positions(
         .cast("long")
         .alias("cluster_id"),
     )
-    return PositionLabels(internal, layout, labels)
+    return PositionLabels(internal, layout, persist(labels))
 
 
 def dbscan(
