@@ -224,3 +224,26 @@ def radius_search(
     return probe_join(pnorm, play, norm, layout, eps, metric).select(
         "probe_id", "point_id", "distance"
     )
+
+
+def pair_count(
+    points: DataFrame,
+    coords: str | Sequence[str] = ("lat", "lon"),
+    eps: float = 1e-4,
+    metric: str | Metric = "euclidean",
+    dims: int | None = None,
+) -> DataFrame:
+    """One row ``n_pairs``: unordered pairs of distinct points within ``eps``.
+
+    Counted from weighted positions (``w_a * w_b`` per position pair plus
+    ``w * (w - 1) / 2`` inside each position), so no point pair is materialized.
+    """
+    from densityscan.settings import validate_eps
+
+    validate_eps(eps)
+    norm, layout = normalize(points, coords, dims)
+    pos = collapse_positions(norm, layout)
+    pairs = position_pairs(pos, layout, eps, metric)
+    across = pairs.select((F.col("wa") * F.col("wb")).alias("n"))
+    inside = pos.select((F.col("weight") * (F.col("weight") - 1) / 2).cast("long").alias("n"))
+    return across.unionByName(inside).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_pairs"))
