@@ -63,11 +63,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every node is a leaf of at most one centre and no centre is a leaf."""
-    multi = e.groupBy("b").count().where(F.col("count") > 1).limit(1)
-    if not multi.isEmpty():
-        return False
+    multi = e.groupBy("b").count().where(F.col("count") > 1).select(F.col("b").alias("n"))
     both = e.select(F.col("a").alias("n")).join(e.select(F.col("b").alias("n")), "n", "left_semi")
-    return both.limit(1).isEmpty()
+    return multi.unionByName(both).isEmpty()
 
 
 def connected_components(

@@ -45,9 +45,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint (survives executor loss)."""
+    """Materialize ``df`` as a reliable checkpoint (survives executor loss).
+
+    The frame is cached while the checkpoint is written, so it is computed
+    once rather than once for the count and again for the write.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def persist(df: DataFrame) -> DataFrame:
