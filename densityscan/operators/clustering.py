@@ -29,10 +29,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densityscan.operators.components import connected_components
+from densityscan.operators.components import connected_components, tiled_components
 from densityscan.operators.neighbors import position_counts, position_pairs
 from densityscan.operators.points import Layout, collapse_positions, coordinate_columns
-from densityscan.runtime import persist
+from densityscan.runtime import cut_lineage, persist
 from densityscan.settings import DbscanSettings
 
 
@@ -61,27 +61,38 @@ def _with_internal(points: DataFrame, coords, dims, by) -> tuple[DataFrame, Layo
     return out, layout
 
 
+# Fine cells per tile for the local connected-components pass: a tile holds at
+# most this many representatives (one per fine cell), whatever the data size.
+TILE_NODES = 4096
+
+
 def _cell_representatives(
     pos: DataFrame, core_pos: DataFrame, layout: Layout, settings: DbscanSettings
-) -> DataFrame:
-    """``pos_id, rep`` for core positions: the smallest core position in the same small cell.
+) -> tuple[DataFrame, list[str]]:
+    """``pos_id, rep`` (+ tile keys) for core positions: the smallest core position in the same small cell.
 
     Cells are small enough that all their points are within eps of each other
     (side ``eps / sqrt(d)`` for Euclidean distance), so their core points are
     linked directly. Replacing each by one representative before connected
     components is exact and removes the quadratic number of links inside
-    dense spots from the iterative part.
+    dense spots from the iterative part. Cells are grouped into tiles of at
+    most ``TILE_NODES`` cells, which bounds the work of the per-tile pass.
+    Returns the frame and the names of its tile key columns (none when the
+    metric has no such cells or the dimension is high).
     """
     side_of = settings.metric.linked_side
     core = pos.join(core_pos, "pos_id").select("pos_id", *layout.keys, *layout.coords)
-    if side_of is None:
-        return core.select("pos_id", F.col("pos_id").alias("rep"))
+    if side_of is None or layout.dims > 3:
+        return core.select("pos_id", F.col("pos_id").alias("rep")), []
     side = side_of(settings.eps, layout.dims)
+    per_axis = max(2, int(round(TILE_NODES ** (1.0 / layout.dims))))
     cells = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f"_f{i}") for i, c in enumerate(layout.coords)]
     keyed = core.select("pos_id", *layout.keys, *cells)
     fkeys = [*layout.keys, *[f"_f{i}" for i in range(layout.dims)]]
     rep = keyed.groupBy(*fkeys).agg(F.min("pos_id").alias("rep"))
-    return keyed.join(rep, fkeys).select("pos_id", "rep")
+    tiles = [F.floor(F.col(f"_f{i}") / F.lit(per_axis)).alias(f"_t{i}") for i in range(layout.dims)]
+    out = keyed.join(rep, fkeys).select("pos_id", "rep", *layout.keys, *tiles)
+    return out, [*layout.keys, *[f"_t{i}" for i in range(layout.dims)]]
 
 
 def label_positions(
@@ -95,33 +106,45 @@ def label_positions(
     internal, layout = _with_internal(points, coords, dims, by)
     pos = persist(collapse_positions(internal.select("point_id", *layout.keys, *layout.coords), layout))
     pairs = persist(position_pairs(pos, layout, settings.eps, settings.metric))
-    counts = persist(position_counts(pos, pairs))
+    counts = position_counts(pos, pairs)
     mp = settings.min_pts
     core_pos = counts.where(F.col("n_neighbors") >= mp).select("pos_id")
-    reps = _cell_representatives(pos, core_pos, layout, settings)
-    na = persist(
-        counts.join(reps, "pos_id", "left").select(
-            F.col("pos_id").alias("a"),
-            (F.col("n_neighbors") >= mp).alias("core_a"),
-            F.col("rep").alias("rep_a"),
-        )
+    reps, tile_keys = _cell_representatives(pos, core_pos, layout, settings)
+    rep_cols = ["rep", *tile_keys]
+    # per-position facts, written once: later plans start from here
+    info = cut_lineage(
+        pos.join(counts, "pos_id")
+        .join(reps.select("pos_id", *[c for c in rep_cols if c not in layout.keys]), "pos_id", "left")
+        .withColumn("is_core", F.col("n_neighbors") >= mp)
+    )
+    na = info.select(
+        F.col("pos_id").alias("a"),
+        F.col("is_core").alias("core_a"),
+        *[F.col(c).alias(f"{c}_a") for c in rep_cols],
     )
-    nb = na.select(F.col("a").alias("b"), F.col("core_a").alias("core_b"), F.col("rep_a").alias("rep_b"))
-    # read twice (core links, border links), so kept
-    flagged = persist(pairs.select("a", "b").join(na, "a").join(nb, "b"))
-    rep_links = (
-        flagged.where(F.col("core_a") & F.col("core_b") & (F.col("rep_a") != F.col("rep_b")))
-        .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+    nb = na.select(
+        F.col("a").alias("b"),
+        F.col("core_a").alias("core_b"),
+        *[F.col(f"{c}_a").alias(f"{c}_b") for c in rep_cols],
     )
-    rep_roots = connected_components(rep_links, "a", "b")
-    comps = reps.join(rep_roots.select(F.col("node").alias("rep"), "root"), "rep", "left").select(
-        F.col("pos_id").alias("node"), F.coalesce("root", "rep").alias("root")
+    # pairs with both ends' facts; read twice (core links, border links)
+    flagged = cut_lineage(pairs.select("a", "b").join(na, "a").join(nb, "b"))
+    pairs.unpersist()
+    pos.unpersist()
+    rep_links = flagged.where(
+        F.col("core_a") & F.col("core_b") & (F.col("rep_a") != F.col("rep_b"))
+    ).select(
+        F.col("rep_a").alias("a"),
+        F.col("rep_b").alias("b"),
+        *[F.col(f"{k}_{s}") for k in tile_keys for s in ("a", "b")],
     )
-    info = pos.join(counts, "pos_id").withColumn("is_core", F.col("n_neighbors") >= mp)
-    core = info.where("is_core").select("pos_id").join(
-        comps.select(F.col("node").alias("pos_id"), "root"), "pos_id", "left"
-    ).select("pos_id", (F.coalesce("root", "pos_id") + 1).alias("core_cluster"))
-    core = persist(core)
+    if tile_keys:
+        rep_roots = tiled_components(rep_links, tile_keys)
+    else:
+        rep_roots = connected_components(rep_links, "a", "b")
+    core = info.where("is_core").select("pos_id", "rep").join(
+        rep_roots.select(F.col("node").alias("rep"), "root"), "rep", "left"
+    ).select("pos_id", (F.coalesce("root", "rep") + 1).alias("core_cluster"))
     # border links: (non-core position, core position)
     to_core = flagged.where(F.col("core_a") != F.col("core_b")).select(
         F.when(F.col("core_a"), F.col("b")).otherwise(F.col("a")).alias("pos_id"),
@@ -147,7 +170,7 @@ def label_positions(
         .cast("long")
         .alias("cluster_id"),
     )
-    return PositionLabels(internal, layout, persist(labels))
+    return PositionLabels(internal, layout, cut_lineage(labels))
 
 
 def dbscan(

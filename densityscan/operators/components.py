@@ -15,6 +15,8 @@ instead of returning unconverged labels.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,8 @@ def connected_components(
     not in the output; callers add them as their own roots.
     """
     e = cut_lineage(_normalize_edges(edges, src, dst))
+    if e.isEmpty():
+        return e.select(F.col("a").alias("node"), F.col("a").alias("root"))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             leaves = e.select(F.col("b").alias("node"), F.col("a").alias("root"))
@@ -84,3 +88,68 @@ def connected_components(
             return leaves.unionByName(roots)
         e = cut_lineage(_small_star(_large_star(e)))
     raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+
+
+def local_components(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Connected components of one bounded batch of edges ``a, b``: ``node, root`` (root = min node).
+
+    Vectorized hooking and pointer jumping: every root points at the
+    smallest root it shares an edge with, pointers are shortcut until each
+    node points at a root, and this repeats until both ends of every edge
+    share a root.
+    """
+    a = pdf["a"].to_numpy(dtype=np.int64)
+    b = pdf["b"].to_numpy(dtype=np.int64)
+    nodes, inv = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ia, ib = inv[: len(a)], inv[len(a):]
+    parent = np.arange(len(nodes))
+    while True:
+        ra, rb = parent[ia], parent[ib]
+        if np.array_equal(ra, rb):
+            break
+        lo = np.minimum(ra, rb)
+        np.minimum.at(parent, ra, lo)
+        np.minimum.at(parent, rb, lo)
+        while True:
+            jumped = parent[parent]
+            if np.array_equal(jumped, parent):
+                break
+            parent = jumped
+    return pd.DataFrame({"node": nodes, "root": nodes[parent]})
+
+
+def tiled_components(edges: DataFrame, tile_keys: list[str], max_rounds: int = 64) -> DataFrame:
+    """Components of ``edges`` (``a, b`` plus the tile of each end: ``<key>_a``, ``<key>_b``).
+
+    Edges inside one tile are solved per tile with :func:`local_components`;
+    the caller guarantees a tile holds a bounded number of nodes. Only edges
+    between tiles, rewritten to the local roots, go through the distributed
+    star rounds. Returns ``node, root`` for every node with an edge.
+    """
+    same = F.lit(True)
+    for k in tile_keys:
+        same = same & (F.col(f"{k}_a") == F.col(f"{k}_b"))
+    inner = edges.where(same).select(*[F.col(f"{k}_a").alias(k) for k in tile_keys], "a", "b")
+    local = inner.groupBy(*tile_keys).applyInPandas(
+        lambda pdf: local_components(pdf[["a", "b"]]), "node long, root long"
+    )
+    local = cut_lineage(local)
+    la = local.select(F.col("node").alias("a"), F.col("root").alias("ra"))
+    lb = local.select(F.col("node").alias("b"), F.col("root").alias("rb"))
+    cross = (
+        edges.where(~same)
+        .select("a", "b")
+        .join(la, "a", "left")
+        .join(lb, "b", "left")
+        .select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"))
+    )
+    glob = connected_components(cross, "a", "b", max_rounds)
+    # every node: its local root (or itself), then that root's global root
+    nodes = local.unionByName(
+        edges.where(~same).select(F.col("a").alias("node"), F.col("a").alias("root"))
+    ).unionByName(
+        edges.where(~same).select(F.col("b").alias("node"), F.col("b").alias("root"))
+    ).groupBy("node").agg(F.min("root").alias("root"))
+    return nodes.join(glob.select(F.col("node").alias("root"), F.col("root").alias("g")), "root", "left").select(
+        "node", F.coalesce("g", "root").alias("root")
+    )
