@@ -113,22 +113,32 @@ def _cut_plan(
     return plan
 
 
-def _bound(lo: float, hi: float, idx: Column, n: int) -> Column:
-    """Edge ``idx`` of ``n`` equal parts of ``[lo, hi]``; the last edge is ``hi`` exactly."""
-    return F.when(idx >= n, F.lit(hi)).otherwise(F.lit(lo) + idx * F.lit(hi - lo) / F.lit(n))
-
-
-def _finest_index(x: Column, lo: float, hi: float, n: int) -> Column:
-    """Index of the part of ``[lo, hi]`` (n equal parts) holding ``x``; the maximum goes last."""
+def _boundaries(lo: float, hi: float, cuts: int, parts: int) -> list[float]:
+    """Edges after cutting ``[lo, hi]`` ``cuts`` times into ``parts`` equal parts, recursively."""
+    edges = [lo, hi]
+    for _ in range(cuts):
+        nxt = []
+        for x, y in zip(edges[:-1], edges[1:]):
+            nxt += [x + (y - x) * k / parts for k in range(parts)]
+        edges = nxt + [hi]
+    return edges
+
+
+def _finest_index(x: Column, edges: list[float]) -> Column:
+    """Index of the part holding ``x`` (lower edges inside; the maximum goes to the last part)."""
+    n = len(edges) - 1
+    lo, hi = edges[0], edges[-1]
     if n == 1 or hi == lo:
         return F.lit(0).cast("long")
-    guess = F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(n)).cast("long")
+    arr = F.array(*[F.lit(e) for e in edges])
+    guess = F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(n)).cast("int")
     g = F.least(F.greatest(guess, F.lit(0)), F.lit(n - 1))
+    # edges are equal parts up to rounding, so one step of correction is exact
     return (
-        F.when(x < _bound(lo, hi, g, n), g - 1)
-        .when((g < n - 1) & (x >= _bound(lo, hi, g + 1, n)), g + 1)
+        F.when(x < F.element_at(arr, g + 1), g - 1)
+        .when((g < n - 1) & (x >= F.element_at(arr, g + 2)), g + 1)
         .otherwise(g)
-    )
+    ).cast("long")
 
 
 def density_tiles(
@@ -164,10 +174,8 @@ def density_tiles(
     plan = _cut_plan(lower, upper, eps, levels, parts)
     depth = len(plan)
     cuts = [plan.count(a) for a in range(layout.dims)]
-    idx = [
-        _finest_index(F.col(c), lower[a], upper[a], parts ** cuts[a]).alias(f"_i{a}")
-        for a, c in enumerate(layout.coords)
-    ]
+    edges = [_boundaries(lower[a], upper[a], cuts[a], parts) for a in range(layout.dims)]
+    idx = [_finest_index(F.col(c), edges[a]).alias(f"_i{a}") for a, c in enumerate(layout.coords)]
     keyed = norm.select("point_id", *idx)
     finest = keyed.groupBy(*[f"_i{a}" for a in range(layout.dims)]).count()
     # at most parts**depth rows from here on
@@ -204,10 +212,9 @@ def density_tiles(
         c = cuts_at(level)
         lo, hi = [], []
         for a in range(layout.dims):
-            n = parts ** c[a]
-            w = upper[a] - lower[a]
-            lo.append(lower[a] + t[a] * w / n if t[a] > 0 else lower[a])
-            hi.append(upper[a] if t[a] + 1 >= n else lower[a] + (t[a] + 1) * w / n)
+            step = parts ** (cuts[a] - c[a])
+            lo.append(edges[a][t[a] * step])
+            hi.append(edges[a][(t[a] + 1) * step])
         return lo, hi
 
     tiles = []

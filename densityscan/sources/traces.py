@@ -63,7 +63,10 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
     fields = F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
-    with_fields = lines.select("*", text.alias("text")).withColumn("fields", fields)
+    # The split goes through a one-row generator: later filters cannot be
+    # pushed below it, so each line is split once, not once per use.
+    parsed = F.inline(F.array(F.struct(text.alias("text"), fields.alias("fields"))))
+    with_fields = lines.select("*", parsed)
     first = F.lower(F.trim(F.regexp_replace(F.col("fields")[0], '["\ufeff]', "")))
     kind = (
         F.when(F.trim(F.col("text")) == "", F.lit("blank"))
