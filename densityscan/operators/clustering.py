@@ -23,6 +23,7 @@ to every key, so each group is clustered on its own in the same jobs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -82,10 +83,11 @@ def _cell_representatives(
     """
     side_of = settings.metric.linked_side
     core = pos.join(core_pos, "pos_id").select("pos_id", *layout.keys, *layout.coords)
-    if side_of is None or layout.dims > 3:
+    # cells per tile axis so that a tile has at most TILE_NODES cells
+    per_axis = int(math.floor(TILE_NODES ** (1.0 / layout.dims) + 1e-9))
+    if side_of is None or per_axis < 2:
         return core.select("pos_id", F.col("pos_id").alias("rep")), []
     side = side_of(settings.eps, layout.dims)
-    per_axis = max(2, int(round(TILE_NODES ** (1.0 / layout.dims))))
     cells = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f"_f{i}") for i, c in enumerate(layout.coords)]
     keyed = core.select("pos_id", *layout.keys, *cells)
     fkeys = [*layout.keys, *[f"_f{i}" for i in range(layout.dims)]]

@@ -455,3 +455,16 @@ def hotspot_changes_between_weeks(spark, folder):
 
 def late_fix_report(spark, folder):
     return fleet.late_fix_report(_t(spark, folder, "gps_fixes"))
+
+
+def incremental_dbscan(spark, folder):
+    """Cluster all valid fixes but the last UTC day, then add that day incrementally."""
+    from densityscan.operators.incremental import add_points, initial_state
+
+    v = _valid(spark, folder)
+    last = v.agg(F.max(F.to_date("ts"))).first()[0]
+    new_day = F.to_date("ts") == F.lit(last)
+    before = v.where(F.col("ts").isNull() | ~new_day)
+    state = initial_state(before, GPS, DEFAULTS)
+    state = add_points(state, v.where(new_day), GPS)
+    return state.label(v.select("point_id", "lat", "lon"), GPS).select("point_id", "cluster_id")
