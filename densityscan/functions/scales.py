@@ -68,7 +68,7 @@ def cluster_extent(lat: Column, lon: Column, radius: Column, legacy: bool = Fals
     """Square of side ``2 * radius`` around a centre: north, south, east, west.
 
     North and south move latitude, east and west longitude. ``legacy`` swaps
-    the axes, as the original report did.
+    the axes, as the legacy report layout does.
     """
     if legacy:
         lat, lon = lon, lat

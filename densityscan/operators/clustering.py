@@ -175,6 +175,150 @@ def label_positions(
     return PositionLabels(internal, layout, cut_lineage(labels))
 
 
+# Sub-cells per fine-cell side for the witnesses that link dense cells.
+WITNESS_SPLIT = 4
+
+
+def _fine_grid(settings: DbscanSettings, layout: Layout) -> tuple[float, int] | None:
+    """Side of the linked cells and how many cells eps spans, when the dense-cell plan applies."""
+    side_of = settings.metric.linked_side
+    if side_of is None or layout.dims > 2:
+        return None
+    side = side_of(settings.eps, layout.dims)
+    return side, int(math.ceil(settings.eps / side - 1e-12))
+
+
+def _offsets(k: int, reach: int, half: bool) -> list[tuple[int, ...]]:
+    import itertools
+
+    out = []
+    for off in itertools.product(range(-reach, reach + 1), repeat=k):
+        nz = [o for o in off if o != 0]
+        if half and (not nz or nz[0] < 0):
+            continue
+        out.append(off)
+    return out
+
+
+def _cell_join(left: DataFrame, right: DataFrame, keys: list[str], fkeys: list[str], offsets) -> DataFrame:
+    """Join ``left`` rows with ``right`` rows in cells at the given offsets (``l``/``r`` prefixes)."""
+    offs = F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)]) for off in offsets])
+    ex = left.select("*", F.explode(offs).alias("_off"))
+    ex = ex.withColumns({f: F.col(f) + F.col(f"_off.o{i}") for i, f in enumerate(fkeys)}).drop("_off")
+    lp = ex.select(*[F.col(c).alias("l" + c) for c in ex.columns])
+    rp = right.select(*[F.col(c).alias("r" + c) for c in right.columns])
+    cond = [F.col("l" + k) == F.col("r" + k) for k in [*keys, *fkeys]]
+    return lp.join(rp, cond)
+
+
+def label_positions_dense(
+    points: DataFrame,
+    coords: str | Sequence[str],
+    settings: DbscanSettings,
+    dims: int | None = None,
+    by: Sequence[str] = (),
+) -> PositionLabels:
+    """Labels without enumerating pairs inside dense spots (neighbour counts only where needed).
+
+    Space is cut into cells whose points are all within eps of each other.
+    A cell holding ``min_pts`` points is *dense*: all its points are core and
+    belong to one cluster, so they need no count and no internal links. Only
+    positions in sparse cells are counted, by joining them with the positions
+    around them. Two neighbouring dense cells are linked when one of their
+    sub-cell witnesses (at most WITNESS_SPLIT**d per cell) lies within eps of
+    one of the other's; only neighbouring dense cells that no witness pair
+    links are compared point by point. Work inside a dense spot is therefore
+    bounded by its number of cells, not by the square of its points.
+    ``n_neighbors`` is left null for positions in dense cells.
+    """
+    internal, layout = _with_internal(points, coords, dims, by)
+    side, reach = _fine_grid(settings, layout)
+    mp, eps, metric = settings.min_pts, settings.eps, settings.metric
+    keys = layout.keys
+    fkeys = [f"_f{i}" for i in range(layout.dims)]
+    fine = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f) for c, f in zip(layout.coords, fkeys)]
+    pos = collapse_positions(internal.select("point_id", *keys, *layout.coords), layout).select("*", *fine)
+    cells = pos.groupBy(*keys, *fkeys).agg(
+        F.sum("weight").alias("cell_w"), F.min("pos_id").alias("cell_min")
+    )
+    pinfo = cut_lineage(
+        pos.join(cells, [*keys, *fkeys]).withColumn("dense", F.col("cell_w") >= mp)
+    )
+    dist = metric.distance(layout.cols("l"), layout.cols("r"))
+    base = pinfo.select(*keys, *fkeys, *layout.coords, "pos_id", "weight", "dense")
+    # sparse positions against every position around them
+    sp = _cell_join(
+        base.where(~F.col("dense")), base, keys, fkeys, _offsets(layout.dims, reach, half=False)
+    ).where((F.col("lpos_id") != F.col("rpos_id")) & (dist <= F.lit(eps)))
+    sp = cut_lineage(sp.select(
+        F.col("lpos_id").alias("p"), F.col("rpos_id").alias("q"), F.col("rweight").alias("wq"),
+        F.col("rdense").alias("q_dense"),
+    ))
+    sparse_n = sp.groupBy("p").agg(F.sum("wq").alias("others"))
+    info = pinfo.join(sparse_n.withColumnRenamed("p", "pos_id"), "pos_id", "left").select(
+        *keys, *fkeys, *layout.coords, "pos_id", "weight", "dense", "cell_min",
+        F.when(F.col("dense"), F.lit(None).cast("long"))
+        .otherwise(F.col("weight") + F.coalesce("others", F.lit(0)))
+        .alias("n_neighbors"),
+    ).withColumn("is_core", F.col("dense") | (F.col("n_neighbors") >= mp))
+    info = cut_lineage(info)
+    # representative of each cell's core positions
+    reps = info.where("is_core").groupBy(*keys, *fkeys).agg(F.min("pos_id").alias("rep"))
+    info = cut_lineage(info.join(reps, [*keys, *fkeys], "left"))
+    core_of = info.select(F.col("pos_id").alias("q"), F.col("is_core").alias("q_core"), F.col("rep").alias("q_rep"))
+    sp2 = sp.join(core_of, "q").join(
+        info.select(F.col("pos_id").alias("p"), F.col("is_core").alias("p_core"), F.col("rep").alias("p_rep")), "p"
+    )
+    sparse_links = sp2.where(F.col("p_core") & F.col("q_core") & (F.col("p_rep") != F.col("q_rep"))).select(
+        F.col("p_rep").alias("a"), F.col("q_rep").alias("b")
+    )
+    # dense cells: witnesses per sub-cell, linked within eps
+    t = side / WITNESS_SPLIT
+    sub = [F.floor(F.col(c) / F.lit(t)).cast("long").alias(f"_h{i}") for i, c in enumerate(layout.coords)]
+    dense_pos = info.where("dense").select(*keys, *fkeys, *layout.coords, "pos_id", "rep")
+    wit = dense_pos.select("*", *sub).groupBy(*keys, *fkeys, *[f"_h{i}" for i in range(layout.dims)]).agg(
+        F.min_by(F.struct(*layout.coords), F.col("pos_id")).alias("w"), F.first("rep").alias("rep")
+    ).select(*keys, *fkeys, *[F.col(f"w.{c}").alias(c) for c in layout.coords], "rep")
+    half = [o for o in _offsets(layout.dims, reach, half=True) if any(o)]
+    wj = _cell_join(wit, wit, keys, fkeys, half).where(dist <= F.lit(eps))
+    linked = wj.select(F.col("lrep").alias("a"), F.col("rrep").alias("b")).distinct()
+    dcell = info.where("dense").select(*keys, *fkeys, "rep").distinct()
+    cand = _cell_join(dcell, dcell, keys, fkeys, half).select(F.col("lrep").alias("a"), F.col("rrep").alias("b"))
+    unlinked = cand.join(linked, ["a", "b"], "left_anti")
+    # the rare neighbouring dense cells no witness links: compare their points
+    pa = dense_pos.select(F.col("rep").alias("a"), *[F.col(c).alias("l" + c) for c in layout.coords])
+    pb = dense_pos.select(F.col("rep").alias("b"), *[F.col(c).alias("r" + c) for c in layout.coords])
+    checked = unlinked.join(pa, "a").join(pb, "b").where(dist <= F.lit(eps)).select("a", "b").distinct()
+    rep_links = sparse_links.unionByName(linked).unionByName(checked)
+    rep_roots = connected_components(rep_links, "a", "b")
+    core = info.where("is_core").select("pos_id", "rep").join(
+        rep_roots.select(F.col("node").alias("rep"), "root"), "rep", "left"
+    ).select("pos_id", (F.coalesce("root", "rep") + 1).alias("core_cluster"))
+    core = cut_lineage(core)
+    # borders: non-core positions are in sparse cells; their core neighbours are in sp
+    border = sp2.where(~F.col("p_core") & F.col("q_core")).select("p", "q").join(
+        core.select(F.col("pos_id").alias("q"), "core_cluster"), "q"
+    ).groupBy(F.col("p").alias("pos_id")).agg(F.min("core_cluster").alias("border_cluster"))
+    labels = info.join(core, "pos_id", "left").join(border, "pos_id", "left")
+    is_border = ~F.col("is_core") & F.col("border_cluster").isNotNull()
+    border_label = F.lit(0).cast("long") if settings.border_as_noise else F.col("border_cluster")
+    labels = labels.select(
+        *keys,
+        *layout.coords,
+        "pos_id",
+        "weight",
+        F.col("n_neighbors").cast("long").alias("n_neighbors"),
+        "is_core",
+        is_border.alias("is_border"),
+        F.when(F.col("is_core"), F.col("core_cluster"))
+        .when(is_border, border_label)
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("cluster_id"),
+    )
+    return PositionLabels(internal, layout, cut_lineage(labels))
+
+
 def dbscan(
     points: DataFrame,
     coords: str | Sequence[str] = ("lat", "lon"),
@@ -191,7 +335,9 @@ def dbscan(
     (``eps``, ``min_pts``, ``metric``, ``border_as_noise``) build the settings.
     """
     settings = settings or DbscanSettings(**kwargs)
-    out = label_positions(points, coords, settings, dims, by).attach()
+    lay = Layout(len(coordinate_columns(coords, dims)), len(by))
+    plan = label_positions_dense if _fine_grid(settings, lay) else label_positions
+    out = plan(points, coords, settings, dims, by).attach()
     return out.drop("n_neighbors", "is_core", "is_border")
 
 

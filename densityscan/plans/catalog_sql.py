@@ -32,13 +32,20 @@ def _band(eps: float) -> str:
     )
 
 
-def dbscan_sql(points: str, eps: float, min_pts: int, metric: str = "euclidean", border_as_noise: bool = False) -> str:
-    """DBSCAN labels ``point_id, lat, lon, measure, cluster_id`` of the points query ``points``."""
+def dbscan_sql(
+    points: str, eps: float, min_pts: int, metric: str = "euclidean", border_as_noise: bool = False,
+    group: str | None = None,
+) -> str:
+    """DBSCAN labels ``point_id, lat, lon, measure, cluster_id`` of the points query ``points``.
+
+    With ``group`` only points with equal values of that column are neighbours.
+    """
     border = "0" if border_as_noise else "border.cid"
+    same_group = f" AND a.{group} = b.{group}" if group else ""
     return f"""
 WITH RECURSIVE pts AS ({points}),
 nb AS (SELECT a.point_id AS a, b.point_id AS b FROM pts a JOIN pts b
-       ON {_band(eps)} AND {_DIST[metric]} <= {eps!r}),
+       ON {_band(eps)} AND {_DIST[metric]} <= {eps!r}{same_group}),
 cnt AS (SELECT a AS point_id, count(*) AS n FROM nb GROUP BY a),
 core AS (SELECT point_id FROM cnt WHERE n >= {min_pts}),
 cedge AS (SELECT nb.a, nb.b FROM nb JOIN core c1 ON nb.a = c1.point_id JOIN core c2 ON nb.b = c2.point_id),
@@ -51,7 +58,7 @@ lab(node, lbl) USING KEY (node) AS (
 ),
 border AS (SELECT nb.a AS point_id, min(lab.lbl) + 1 AS cid FROM nb JOIN lab ON nb.b = lab.node
            WHERE nb.a NOT IN (SELECT point_id FROM core) GROUP BY nb.a)
-SELECT v.point_id, v.lat, v.lon, v.measure,
+SELECT v.*,
        CAST(CASE WHEN lab.lbl IS NOT NULL THEN lab.lbl + 1 WHEN border.cid IS NOT NULL THEN {border} ELSE 0 END AS BIGINT) AS cluster_id,
        CAST(coalesce(cnt.n, 1) AS BIGINT) AS n_neighbors, lab.lbl IS NOT NULL AS is_core,
        lab.lbl IS NULL AND border.cid IS NOT NULL AS is_border
@@ -147,7 +154,7 @@ WHERE device_id IN (SELECT device_id FROM fatigue_alerts WHERE level = 3)
 """
 
 LATE_FIX_REPORT_SQL = """
-SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS n_fixes,
+SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_fixes,
        count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 600) AS n_late,
        max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_s
 FROM (SELECT DISTINCT ON (fix_id) * FROM gps_fixes ORDER BY fix_id)
@@ -227,3 +234,61 @@ PREDICT_SQL = predict_sql(_LABELS, 1e-4, 3)
 PREDICT_BORDER_AS_NOISE_SQL = predict_sql(dbscan_sql(VALID_FIXES_SQL, 1e-4, 3, border_as_noise=True), 1e-4, 3, True)
 
 MODEL_TRAIN_AND_SCORE_SQL = PREDICT_SQL
+
+
+def _centroids(labels: str, keys: str) -> str:
+    """Per-cluster size and exact-decimal means of the labelled points query ``labels``."""
+    return f"""
+SELECT {keys}cluster_id, count(*) AS n_points,
+       CAST(avg(CAST(lat AS DECIMAL(38,18))) AS DOUBLE) AS lat,
+       CAST(avg(CAST(lon AS DECIMAL(38,18))) AS DOUBLE) AS lon,
+       coalesce(CAST(avg(CAST(measure AS DECIMAL(38,18))) AS DOUBLE), CAST('NaN' AS DOUBLE)) AS avg_measure,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({labels}) WHERE cluster_id <> 0 GROUP BY ALL
+"""
+
+
+_DAY_POINTS = f"SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM ({VALID_FIXES_SQL}) WHERE ts IS NOT NULL"
+
+DAILY_HOTSPOTS_SQL = f"""
+SELECT day, cluster_id, n_points, lat, lon, avg_measure
+FROM ({_centroids(dbscan_sql(_DAY_POINTS, 8e-4, 2, group='day'), 'day, ')})
+"""
+
+_STOP_POINTS = f"SELECT * FROM ({VALID_FIXES_SQL}) WHERE measure < 5"
+
+DEVICE_STOP_CLUSTERS_SQL = f"""
+SELECT device_id, cluster_id, n_points, lat, lon, first_ts, last_ts
+FROM ({_centroids(dbscan_sql(_STOP_POINTS, 2e-4, 5, group='device_id'), 'device_id, ')})
+"""
+
+FATIGUE_HOTSPOTS_SQL = f"""
+SELECT cluster_id, count(*) AS n_points,
+       CAST(avg(CAST(lat AS DECIMAL(38,18))) AS DOUBLE) AS lat,
+       CAST(avg(CAST(lon AS DECIMAL(38,18))) AS DOUBLE) AS lon,
+       CAST(avg(CAST(measure AS DECIMAL(38,18))) AS DOUBLE) AS avg_level,
+       count(DISTINCT device_id) AS n_devices
+FROM ({dbscan_sql(ALERT_POINTS_SQL, 8e-4, 2)}) WHERE cluster_id <> 0 GROUP BY cluster_id
+"""
+
+_FLEET_LABELS = dbscan_sql(VALID_FIXES_SQL, 8e-4, 2)
+
+# The latest shift at or before each fix; one shift per (device, time): the largest id.
+DRIVER_HOTSPOTS_SQL = f"""
+WITH sh AS (SELECT DISTINCT ON (shift_id) * FROM driver_shifts ORDER BY shift_id),
+last_at AS (SELECT device_id, ts, max(shift_id) AS shift_id FROM sh GROUP BY device_id, ts),
+named AS (SELECT l.device_id, l.ts, lower(trim(sh.driver_name)) AS driver FROM last_at l JOIN sh USING (shift_id)),
+f AS (SELECT point_id, cluster_id, device_id, ts FROM ({_FLEET_LABELS}) WHERE cluster_id <> 0)
+SELECT f.cluster_id, n.driver, count(*) AS n_points
+FROM f ASOF LEFT JOIN named n ON f.device_id = n.device_id AND f.ts >= n.ts
+GROUP BY ALL
+"""
+
+HOTSPOT_ZONE_OVERLAP_SQL = f"""
+WITH c AS ({_centroids(_FLEET_LABELS, '')})
+SELECT c.cluster_id, z.zone_id, c.n_points FROM c JOIN zones z
+  ON z.min_lat <= c.lat AND z.min_lon <= c.lon
+ AND CASE WHEN z.upper_closed THEN c.lat <= z.max_lat AND c.lon <= z.max_lon
+          ELSE c.lat < z.max_lat AND c.lon < z.max_lon END
+"""
+

@@ -253,26 +253,48 @@ def late_fix_report(fixes: DataFrame, late_after: float = LATE_AFTER_SECONDS) ->
     )
 
 
+# Trips are cut into buckets of this many seconds for ordering, so a parked
+# vehicle's day-long trip never sorts in one task.
+STEP_BUCKET_SECONDS = 3600
+
+
 def trip_steps(fixes: DataFrame) -> DataFrame:
     """Consecutive valid fixes of each trip (ordered by ts, then fix_id) with both positions.
 
     ``point_id, prev_point_id, lat, lon, prev_lat, prev_lon``; the first fix of a
-    trip has no row. A trip belongs to one device and one day at most, so the
-    window per trip stays small.
+    trip has no row. Each trip is cut into hour buckets: inside a bucket a
+    window gives the predecessor; the first fix of a bucket takes the last fix
+    of the trip's previous non-empty bucket, found on the small table of
+    bucket ends. No window spans more than one trip-hour.
     """
     d = dedup_messages(fixes.select("fix_id", "trip_id", "ts", "lat", "lon")).where(
         F.col("ts").isNotNull() & usable_position(F.col("lat"), F.col("lon"))
-    )
-    w = Window.partitionBy("trip_id").orderBy("ts", "fix_id")
-    prev = d.select(
+    ).withColumn("bucket", F.floor(F.unix_seconds("ts") / F.lit(STEP_BUCKET_SECONDS)))
+    w = Window.partitionBy("trip_id", "bucket").orderBy("ts", "fix_id")
+    inner = d.select(
+        "trip_id",
+        "bucket",
         F.col("fix_id").alias("point_id"),
         "lat",
         "lon",
-        F.lag("fix_id").over(w).alias("prev_point_id"),
-        F.lag("lat").over(w).alias("prev_lat"),
-        F.lag("lon").over(w).alias("prev_lon"),
+        F.lag(F.struct("fix_id", "lat", "lon")).over(w).alias("prev"),
+    )
+    ends = d.groupBy("trip_id", "bucket").agg(
+        F.max_by(F.struct("fix_id", "lat", "lon"), F.struct("ts", "fix_id")).alias("last")
+    )
+    wb = Window.partitionBy("trip_id").orderBy("bucket")
+    carry = ends.select("trip_id", "bucket", F.lag("last").over(wb).alias("carry"))
+    joined = inner.join(carry, ["trip_id", "bucket"]).withColumn(
+        "prev", F.coalesce("prev", "carry")
+    )
+    return joined.where(F.col("prev").isNotNull()).select(
+        "point_id",
+        "lat",
+        "lon",
+        F.col("prev.fix_id").alias("prev_point_id"),
+        F.col("prev.lat").alias("prev_lat"),
+        F.col("prev.lon").alias("prev_lon"),
     )
-    return prev.where(F.col("prev_point_id").isNotNull())
 
 
 def step_lengths(fixes: DataFrame) -> DataFrame:

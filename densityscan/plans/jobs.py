@@ -37,7 +37,7 @@ def hotspot_report(
     Writes ``rejected`` (quarantined lines with reason), ``points`` (lat, lon,
     measure, cluster_id; no header), ``summary`` (one headed CSV) and
     ``bands/band=N`` (one headed CSV per non-empty speed band). Returns the
-    summary rows with their band. ``legacy`` keeps the original report's quirks:
+    summary rows with their band. ``legacy`` gives the legacy report layout:
     noise summarised as a cluster, extent axes swapped, zero radius at (0, 0).
     """
     settings = DbscanSettings(eps=eps, min_pts=min_pts)

@@ -138,3 +138,25 @@ def test_connected_components_of_a_shuffled_path(spark):
     cc = connected_components(edges)
     assert cc.count() == 3000
     assert cc.agg(F.max("root")).first()[0] == 0
+
+
+def test_dense_cells_linked_only_through_non_witness_points(spark):
+    # cells of side eps/sqrt(2) = 0.707 split into sub-cells of 0.177: the
+    # lowest ids (the witnesses) sit far apart, the linking pair does not
+    pts = {1: (0.54, 0.0), 5: (0.70, 0.0), 2: (1.68, 0.0), 6: (1.60, 0.0), 9: (5.0, 5.0)}
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in pts.items()], "point_id long, x double, y double")
+    s = DbscanSettings(eps=1.0, min_pts=2)
+    assert labels_of(clustering.dbscan(df, ["x", "y"], s)) == brute.dbscan(pts, 1.0, 2) == {1: 2, 5: 2, 2: 2, 6: 2, 9: 0}
+
+
+def test_dense_spot_next_to_sparse_points(spark):
+    rng = random.Random(12)
+    pts = {}
+    for i in range(300):
+        pts[i] = (round(rng.gauss(0, 0.05), 3), round(rng.gauss(0, 0.05), 3))
+    for i in range(300, 360):
+        pts[i] = (rng.uniform(-2, 2), rng.uniform(-2, 2))
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in pts.items()], "point_id long, x double, y double")
+    for mp in (3, 5):
+        s = DbscanSettings(eps=0.3, min_pts=mp)
+        assert labels_of(clustering.dbscan(df, ["x", "y"], s)) == brute.dbscan(pts, 0.3, mp)

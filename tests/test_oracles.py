@@ -39,6 +39,11 @@ CASES = [
     ("predict", catalog.predict, sql.PREDICT_SQL),
     ("predict_border_as_noise", catalog.predict_border_as_noise, sql.PREDICT_BORDER_AS_NOISE_SQL),
     ("model_train_and_score", catalog.model_train_and_score, sql.MODEL_TRAIN_AND_SCORE_SQL),
+    ("daily_hotspots", catalog.daily_hotspots, sql.DAILY_HOTSPOTS_SQL),
+    ("device_stop_clusters", catalog.device_stop_clusters, sql.DEVICE_STOP_CLUSTERS_SQL),
+    ("fatigue_hotspots", catalog.fatigue_hotspots, sql.FATIGUE_HOTSPOTS_SQL),
+    ("driver_hotspots", catalog.driver_hotspots, sql.DRIVER_HOTSPOTS_SQL),
+    ("hotspot_zone_overlap", catalog.hotspot_zone_overlap, sql.HOTSPOT_ZONE_OVERLAP_SQL),
 ]
 
 
