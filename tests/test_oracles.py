@@ -3,7 +3,6 @@
 import datetime
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pytest
@@ -48,15 +47,28 @@ CASES = [
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
+def _key(row):
+    """Sort key: floats rounded coarsely so rows that differ in the last bits sort alike."""
+    return tuple(
+        (1, "nan") if isinstance(v, float) and math.isnan(v)
+        else (1, round(v, 6)) if isinstance(v, float)
+        else (0, "") if v is None
+        else (1, v)
+        for v in row
+    )
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-300)
+    return a == b
+
+
 @pytest.fixture(scope="module")
 def tables(data_dir):
     folder = os.path.join(data_dir, "sf0.01")
@@ -74,6 +86,8 @@ def test_query_matches_reference_sql(spark, tables, name, query, reference):
     got_df = query(spark, folder)
     rel = con.sql(reference)
     assert got_df.columns == rel.columns
-    got = Counter(tuple(_norm(v) for v in r) for r in got_df.collect())
-    want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
-    assert got == want
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not all(_same(x, y) for x, y in zip(g, w))]
+    assert not bad, bad[:5]
