@@ -1,0 +1 @@
+"""Column expressions: distances and display scales."""

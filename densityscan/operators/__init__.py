@@ -1,0 +1 @@
+"""DataFrame operators: joins, statistics, components, clustering, prediction."""

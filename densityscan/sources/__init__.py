@@ -1,0 +1 @@
+"""Reading, cleaning and writing point tables."""
