@@ -7,9 +7,13 @@ certain to be in or out, and the other goes on with the rest. An exchange moves
 words, not documents, so the words that a source contributes stay the same
 throughout.
 
+Documents of similar size are paired first. The one that is left of a size class
+then exchanges with all smaller documents at once, so that in the end only a
+small document is uncertain.
+
 Groups of a bounded number of documents are rounded independently. What remains
-of each, at most one document per size class, meets the remains of other groups
-in the next level of a tree, until one group per source is left.
+of each meets the remains of other groups in the next level of a tree, until one
+group per source is left.
 """
 
 from __future__ import annotations
@@ -80,6 +84,23 @@ def pivot(part: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> None:
         open_ = next((x for x in (i, j) if 0 < part[x] < 1), None)
 
 
+def exchange(part: np.ndarray, size: np.ndarray, k: int, others: np.ndarray, draw: float) -> None:
+    """The pivotal step between document ``k`` and all ``others`` at once, which change in proportion.
+
+    Afterwards ``k`` is certain to be in or out, or all the others are.
+    """
+    held, free = (part * size)[others].sum(), ((1 - part) * size)[others].sum()
+    give, take = min(part[k] * size[k], free), min((1 - part[k]) * size[k], held)
+    if draw * (give + take) < take:
+        part[others] += (1 - part[others]) * (give / free)
+        part[k] -= give / size[k]
+    else:
+        part[others] *= 1 - take / held
+        part[k] += take / size[k]
+    settled = np.abs(part - part.round()) < 1e-9
+    part[settled] = part[settled].round()
+
+
 def _round_group(group: pd.DataFrame, level: int, last: bool) -> pd.DataFrame:
     group = group.sort_values(["size", "spot", "id"], ignore_index=True)
     source = group["source"].iloc[0]
@@ -89,11 +110,16 @@ def _round_group(group: pd.DataFrame, level: int, last: bool) -> pd.DataFrame:
     blank = size == 0
     part[blank] = rng.random(blank.sum()) < part[blank]
     classes = np.frexp(size)[1]
-    for c in np.unique(classes[~blank]):
+    for c in np.unique(classes[~blank])[::-1]:  # what is left of a class goes to the smaller documents
         own = classes == c
         values = part[own]
         pivot(values, size[own], rng)
         part[own] = values
+        fraction = (part > 0) & (part < 1)
+        smaller = fraction & (classes < c) & ~blank
+        for k in np.flatnonzero(fraction & own):
+            if smaller.any():
+                exchange(part, size, k, smaller, rng.random())
     if last:  # the largest first, each against the error so far
         error = 0.0
         for k in np.flatnonzero((part > 0) & (part < 1))[::-1]:

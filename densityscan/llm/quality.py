@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 
 #: Shares with an adaptive upper limit, and how far above the third quartile a
 #: share may always lie, so that a group of near-equal documents has some room.
-SHARES = {"symbol_share": 0.03, "mark_share": 0.08, "dup_line_share": 0.25, "repeat_share": 0.1}
+SHARES = {"symbol_share": 0.03, "mark_share": 0.08, "dup_line_share": 0.25}
 
 #: Sketch size: groups up to about this many documents are sketched exactly.
 SKETCH_SIZE = 4096
@@ -103,7 +103,6 @@ def with_signals(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = (
                 ("symbol_share", "n_symbols", "word_chars"),
                 ("mark_share", "n_marks", "word_chars"),
                 ("dup_line_share", "l.dup", "l.n"),
-                ("repeat_share", "w.n_repeat_words", "w.n_words"),
             )
         ],
     )
