@@ -180,7 +180,11 @@ def near_duplicates(
     roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
     linked = roots.join(smallest, "fingerprint")
     members = linked.join(linked.groupBy("root").agg(F.min("first").alias("lowest")), "root").select("fingerprint", "lowest")
-    classes = smallest.join(members, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first").alias("component_id")
+    # stored, so that the last join reads two plain tables and Spark can split a fingerprint that many rows share
+    classes = stored(
+        smallest.join(members, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("lowest", "first").alias("component_id")
+        ),
+        "fingerprint-classes",
     )
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
