@@ -96,6 +96,8 @@ class Metric:
     # Side of a cube whose points are all within eps of each other, given
     # (eps, dims); None when the metric has no such cube.
     linked_side: Callable[[float, int], float] | None = None
+    # The grid works below this radius.
+    max_eps: float = math.inf
 
     def __call__(self, a: Sequence[Column], b: Sequence[Column]) -> Column:
         return self.distance(a, b)
@@ -110,7 +112,7 @@ EUCLIDEAN = Metric(
 )
 MANHATTAN = Metric("manhattan", manhattan_distance, _linear_cell_keys, lambda eps, d: eps / d * _SHRINK)
 CHEBYSHEV = Metric("chebyshev", chebyshev_distance, _linear_cell_keys, lambda eps, d: eps * _SHRINK)
-CANBERRA = Metric("canberra", canberra_distance, _canberra_cell_keys)
+CANBERRA = Metric("canberra", canberra_distance, _canberra_cell_keys, max_eps=1.0)
 
 METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN, CHEBYSHEV, CANBERRA)}
 

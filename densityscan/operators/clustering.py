@@ -27,7 +27,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from densityscan.operators.components import connected_components, tiled_components
@@ -226,9 +226,10 @@ def label_positions_dense(
     positions in sparse cells are counted, by joining them with the positions
     around them. Two neighbouring dense cells are linked when one of their
     sub-cell witnesses (at most WITNESS_SPLIT**d per cell) lies within eps of
-    one of the other's; only neighbouring dense cells that no witness pair
-    links are compared point by point. Work inside a dense spot is therefore
-    bounded by its number of cells, not by the square of its points.
+    one of the other's. Of the neighbouring dense cells that are then still in
+    different clusters, those whose bounding boxes lie within eps compare their
+    points near the other's box. Work inside a dense spot is therefore bounded
+    by its number of cells, not by the square of its points.
     ``n_neighbors`` is left null for positions in dense cells.
     """
     internal, layout = _with_internal(points, coords, dims, by)
@@ -282,15 +283,41 @@ def label_positions_dense(
     half = [o for o in _offsets(layout.dims, reach, half=True) if any(o)]
     wj = _cell_join(wit, wit, keys, fkeys, half).where(dist <= F.lit(eps))
     linked = wj.select(F.col("lrep").alias("a"), F.col("rrep").alias("b")).distinct()
-    dcell = info.where("dense").select(*keys, *fkeys, "rep").distinct()
-    cand = _cell_join(dcell, dcell, keys, fkeys, half).select(F.col("lrep").alias("a"), F.col("rrep").alias("b"))
-    unlinked = cand.join(linked, ["a", "b"], "left_anti")
-    # the rare neighbouring dense cells no witness links: compare their points
+    known = cut_lineage(connected_components(sparse_links.unionByName(linked), "a", "b"))
+    # dense cells that are neighbours but in different components so far
+    dcell = dense_pos.groupBy(*keys, *fkeys, "rep").agg(
+        *[f(c).alias(f"{s}{c}") for c in layout.coords for f, s in ((F.min, "_lo"), (F.max, "_hi"))]
+    ).join(known.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+
+    def gap(lo_a: str, hi_a: str, lo_b: str, hi_b: str) -> Column:
+        """Distance between two boxes, given the prefixes of their edges."""
+        apart = [
+            F.greatest(F.lit(0.0), F.col(lo_b + c) - F.col(hi_a + c), F.col(lo_a + c) - F.col(hi_b + c))
+            for c in layout.coords
+        ]
+        return metric.distance(apart, [F.lit(0.0)] * len(apart))
+
+    near = F.lit(eps * (1 + 1e-9))
+    open_pairs = cut_lineage(
+        _cell_join(dcell, dcell, keys, fkeys, half)
+        .where((F.col("lroot") != F.col("rroot")) & (gap("l_lo", "l_hi", "r_lo", "r_hi") <= near))
+        .select(
+            F.col("lrep").alias("a"),
+            F.col("rrep").alias("b"),
+            *[f"{side}{s}{c}" for side in "lr" for s in ("_lo", "_hi") for c in layout.coords],
+        )
+    )
     pa = dense_pos.select(F.col("rep").alias("a"), *[F.col(c).alias("l" + c) for c in layout.coords])
     pb = dense_pos.select(F.col("rep").alias("b"), *[F.col(c).alias("r" + c) for c in layout.coords])
-    checked = unlinked.join(pa, "a").join(pb, "b").where(dist <= F.lit(eps)).select("a", "b").distinct()
-    rep_links = sparse_links.unionByName(linked).unionByName(checked)
-    rep_roots = connected_components(rep_links, "a", "b")
+    ends_a = open_pairs.join(pa, "a").where(gap("l", "l", "r_lo", "r_hi") <= near).select("a", "b", *[f"l{c}" for c in layout.coords])
+    ends_b = open_pairs.join(pb, "b").where(gap("r", "r", "l_lo", "l_hi") <= near).select("a", "b", *[f"r{c}" for c in layout.coords])
+    checked = cut_lineage(
+        ends_a.join(ends_b, ["a", "b"]).where(dist <= F.lit(eps)).select("a", "b").distinct()
+    )
+    rep_roots = known
+    if not checked.isEmpty():
+        stars = known.select(F.col("root").alias("a"), F.col("node").alias("b"))
+        rep_roots = connected_components(stars.unionByName(checked), "a", "b")
     core = info.where("is_core").select("pos_id", "rep").join(
         rep_roots.select(F.col("node").alias("rep"), "root"), "rep", "left"
     ).select("pos_id", (F.coalesce("root", "rep") + 1).alias("core_cluster"))

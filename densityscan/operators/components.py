@@ -129,7 +129,7 @@ def tiled_components(edges: DataFrame, tile_keys: list[str], max_rounds: int = 6
     same = F.lit(True)
     for k in tile_keys:
         same = same & (F.col(f"{k}_a") == F.col(f"{k}_b"))
-    inner = edges.where(same).select(*[F.col(f"{k}_a").alias(k) for k in tile_keys], "a", "b")
+    inner = edges.where(same).select(*[F.col(f"{k}_a").alias(k) for k in tile_keys], "a", "b").distinct()
     local = inner.groupBy(*tile_keys).applyInPandas(
         lambda pdf: local_components(pdf[["a", "b"]]), "node long, root long"
     )

@@ -1,9 +1,7 @@
-"""Approximate distinct counts for cheap spread measures.
+"""How many grid cells each device was seen in, a cheap measure of its spread.
 
-``approx_count_distinct`` is a HyperLogLog++ sketch: fixed memory per group,
-mergeable across partitions, so a device with billions of fixes costs no more
-than one with a hundred. Small groups, where a relative error is most
-visible, are recounted exactly on the (small) set of their distinct cells.
+Repeated cells are removed before the count, with partial aggregation, so a
+device that sends most of the rows from one place costs a row per cell and task.
 """
 
 from __future__ import annotations
@@ -11,33 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketch.
-SKETCH_RSD = 0.01
-# Groups whose estimate is below this are counted exactly (true counts under
-# 100 are then exact with overwhelming probability at the rsd above).
-EXACT_BELOW = 150
-
 
 def occupied_cells(
     points: DataFrame, cell: float = 0.001, key: str = "device_id", lat: str = "lat", lon: str = "lon"
 ) -> DataFrame:
     """``<key>, n_cells``: distinct grid cells ``(floor(lat/cell), floor(lon/cell))`` per group."""
-    c = points.select(
+    cells = points.select(
         key,
         F.floor(F.col(lat) / F.lit(cell)).alias("_ci"),
         F.floor(F.col(lon) / F.lit(cell)).alias("_cj"),
-    )
-    est = c.groupBy(key).agg(
-        F.approx_count_distinct(F.struct("_ci", "_cj"), SKETCH_RSD).alias("est")
-    )
-    small = est.where(F.col("est") < EXACT_BELOW).select(key)
-    exact = (
-        c.join(small, key, "left_semi")
-        .select(key, "_ci", "_cj")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce("exact", "est").cast("long").alias("n_cells")
-    )
+    ).distinct()
+    known = F.col("_ci").isNotNull() & F.col("_cj").isNotNull()
+    return cells.groupBy(key).agg(F.count_if(known).alias("n_cells"))

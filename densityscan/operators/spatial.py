@@ -2,9 +2,8 @@
 
 Zone membership is a range join. Rather than comparing every point with every
 zone, zones are copied to the grid cells they cover and points meet them by an
-equi-join on the cell, then the exact edge tests run. The zone-cell table is
-broadcast only when its counted size is under a limit; beyond it the same join
-runs as a shuffle.
+equi-join on the cell, then the exact edge tests run. Spark chooses between a
+broadcast and a shuffle by the size of the zone cells.
 
 Density tiles recursively halve the bounding box along its longest side where
 points are dense. All tiles of one level have the same shape, so the cut
@@ -20,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Zone-cell tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ZONE_CELLS = 200_000
 # Cells per zone side aimed at when choosing the zone grid.
 ZONE_CELLS_PER_SIDE = 4
 
@@ -63,9 +60,6 @@ def box_filter(
         "*",
         F.explode(F.sequence(F.floor(F.col("min_lon") / g), F.floor(F.col("max_lon") / g))).alias("_cj"),
     )
-    n_cells = zc.count()
-    if n_cells <= BROADCAST_ZONE_CELLS:
-        zc = F.broadcast(zc)
     p = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         "*", F.floor(F.col(lat) / g).alias("_ci"), F.floor(F.col(lon) / g).alias("_cj")
     )

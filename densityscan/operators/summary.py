@@ -22,6 +22,9 @@ from densityscan.functions import scales
 # total, and 18 fraction digits hold every double written in short form.
 _EXACT = "decimal(38,18)"
 
+# Tasks that share the search for a cluster's farthest member.
+EXTREME_PARTS = 32
+
 
 def exact_mean(c: str) -> Column:
     """Mean of a double column computed over exact decimals; NaN when no values."""
@@ -61,15 +64,24 @@ def cluster_extremes(
     """
     if centroids is None:
         centroids = cluster_centroids(labelled, include_noise=legacy)
-    cen = centroids.select("cluster_id", F.col("lat").alias("_clat"), F.col("lon").alias("_clon"))
-    j = labelled.select("cluster_id", "point_id", "lat", "lon").join(cen, "cluster_id")
+    # a cluster may hold most points: its members meet copies of the centroid in several tasks
+    cen = centroids.select(
+        "cluster_id",
+        F.col("lat").alias("_clat"),
+        F.col("lon").alias("_clon"),
+        F.explode(F.sequence(F.lit(0), F.lit(EXTREME_PARTS - 1))).alias("_part"),
+    )
+    part = F.pmod(F.xxhash64("point_id"), F.lit(EXTREME_PARTS)).cast("int")
+    j = labelled.select("cluster_id", "point_id", "lat", "lon", part.alias("_part")).join(cen, ["cluster_id", "_part"])
     dist = F.sqrt((F.col("lat") - F.col("_clat")) ** 2 + (F.col("lon") - F.col("_clon")) ** 2)
     j = j.select("*", dist.alias("_d"))
-    best = j.groupBy("cluster_id").agg(
-        F.max_by(
-            F.struct("point_id", "lat", "lon", "_d"),
-            F.struct(round_significant(F.col("_d")), -F.col("point_id")),
-        ).alias("x")
+    order = F.struct(round_significant(F.col("_d")).alias("d"), (-F.col("point_id")).alias("id"))
+    best = (
+        j.select("cluster_id", "_part", F.struct("point_id", "lat", "lon", "_d").alias("x"), order.alias("o"))
+        .groupBy("cluster_id", "_part")
+        .agg(F.max_by("x", "o").alias("x"), F.max("o").alias("o"))
+        .groupBy("cluster_id")
+        .agg(F.max_by("x", "o").alias("x"))
     )
     out = best.select(
         "cluster_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from densityscan.functions.distance import METRICS
 from densityscan.operators import clustering, spatial, summary
+from densityscan.runtime import cut_lineage
 from densityscan.settings import DbscanSettings
 from densityscan.sources import sinks
 from densityscan.sources.fixes import clean_fixes, clean_speed, dedup_messages, usable_position
@@ -36,8 +37,8 @@ def fleet_hotspot_report(
     without any speed has mean NaN, step 1 and no band. With ``out_dir`` it
     writes ``points``, ``summary`` and ``bands`` like the export report.
     """
-    labelled = fleet_labels(fixes, settings)
-    rows = summary.cluster_summary(labelled)
+    labelled = cut_lineage(fleet_labels(fixes, settings))
+    rows = cut_lineage(summary.cluster_summary(labelled))
     if out_dir is not None:
         sinks.write_geo_labeled_points(labelled, f"{out_dir}/points", overwrite)
         sinks.write_cluster_summary(rows, f"{out_dir}/summary", overwrite)
@@ -190,7 +191,7 @@ def hotspot_changes_between_weeks(
         "week", F.date_trunc("week", F.col("ts")).cast("date")
     )
     labelled = clustering.dbscan(pts, GPS, settings, by=["week"])
-    cen = _group_centroids(labelled, ["week"]).select("week", "cluster_id", "n_points", "lat", "lon")
+    cen = cut_lineage(_group_centroids(labelled, ["week"]).select("week", "cluster_id", "n_points", "lat", "lon"))
     lay = Layout(2)
     cur = cen.select(
         F.col("cluster_id").alias("probe_id"), "week", F.col("lat").alias("_c0"), F.col("lon").alias("_c1")
@@ -216,7 +217,8 @@ def hotspot_changes_between_weeks(
     continuing = now.select(
         "week", "cluster_id", "prev_cluster_id", "n_points", "prev_n_points", "lat", "lon", change.alias("change")
     )
-    last_week = cen.agg(F.max("week")).first()[0]
+    first_week, last_week = cen.agg(F.min("week"), F.max("week")).first()
+    continuing = continuing.where(F.col("week") > F.lit(first_week))  # the first week has none to compare with
     successors = best.where(F.col("prev_cluster_id").isNotNull()).select(
         F.col("prev_cluster_id").alias("cluster_id")
     ).distinct()

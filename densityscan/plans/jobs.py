@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densityscan.operators import clustering, explore, summary
+from densityscan.runtime import cut_lineage
 from densityscan.settings import DbscanSettings
 from densityscan.sources import sinks, traces, vectors
 
@@ -43,9 +44,9 @@ def hotspot_report(
     settings = DbscanSettings(eps=eps, min_pts=min_pts)
     points, rejects = traces.read_geo_csv_with_rejects(lines)
     sinks.write_rejects(rejects, f"{out_dir}/rejected", overwrite)
-    labelled = clustering.dbscan(points, GPS_COORDS, settings)
+    labelled = cut_lineage(clustering.dbscan(points, GPS_COORDS, settings))
     sinks.write_geo_labeled_points(labelled, f"{out_dir}/points", overwrite)
-    rows = summary.cluster_summary(labelled, legacy=legacy)
+    rows = cut_lineage(summary.cluster_summary(labelled, legacy=legacy))
     sinks.write_cluster_summary(rows, f"{out_dir}/summary", overwrite)
     sinks.write_summary_bands(rows, f"{out_dir}/bands", overwrite)
     return rows

@@ -17,25 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Taken from the context, else from ``spark.checkpoint.dir``. A local-mode
-    session without one gets a fresh temporary folder (one machine, so local
-    disk is shared storage); on a cluster a missing setting is an error.
+    Taken from the context, else from ``spark.checkpoint.dir``. Without one it
+    is a folder of its own under the warehouse, which all executors share.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d and sc.master.startswith("local"):
-            import tempfile
-
-            d = tempfile.mkdtemp(prefix="densityscan-")
-        if d:
-            sc.setCheckpointDir(d)
-            d = sc.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder: iterative jobs checkpoint there"
-        )
+        sc.setCheckpointDir(d or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        d = sc.getCheckpointDir()
     return d
 
 

@@ -68,9 +68,10 @@ def _summary_frame(summary: DataFrame) -> DataFrame:
 def write_cluster_summary(summary: DataFrame, path: str, overwrite: bool = False) -> None:
     """All summary rows as one headed CSV file (one part in ``path``).
 
-    A summary has one short row per cluster, so a single output part stays small.
+    A summary has one short row per cluster, so a single output part stays
+    small. Only the finished rows go to one task.
     """
-    _summary_frame(summary).coalesce(1).write.mode(_mode(overwrite)).csv(path, header=True)
+    _summary_frame(summary).repartition(1).write.mode(_mode(overwrite)).csv(path, header=True)
 
 
 def read_cluster_summary(spark: SparkSession, path: str) -> DataFrame:
