@@ -56,13 +56,16 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> d
     """The ranked n-grams of every language in ``docs``; rows with a null language are ignored.
 
     About ``TRAINING_DOCS`` documents of each language are used, picked by the
-    hash of their text. The profiles, at most ``PROFILE`` numbers a language,
-    are the only thing that reaches the driver.
+    hash of their text. Only the number of documents and the profile of each
+    language, at most ``PROFILE`` numbers, reach the driver.
     """
     labelled = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    if not sizes:
+        return {}
+    n = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col("lang")]
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    picked = labelled.join(sizes, "lang").where(part * F.col("n") < TRAINING_DOCS).select("lang", letters(F.col("text")).alias("text"))
+    picked = labelled.where(part * n < TRAINING_DOCS).select("lang", letters(F.col("text")).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
