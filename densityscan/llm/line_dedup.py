@@ -95,8 +95,10 @@ def drop_shared_lines(
     runs = LineRuns(docs.sparkSession)
     for batch in range(batches):
         runs.add(lines.where((F.col("batch") == batch) & F.col("k1").isNotNull()).select("doc", "k1", "k2"))
+    # stored, so that the join reads two plain tables and Spark can split a line that many documents hold
+    shared = stored(runs.shared(min_docs), "shared-lines")
     kept = (
-        lines.join(runs.shared(min_docs), ["k1", "k2"], "left_anti")
+        lines.join(shared, ["k1", "k2"], "left_anti")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("pos")).alias("kept"))
         .select(F.col("doc.id").alias("id"), F.col("doc.h").alias("h"), "kept")
