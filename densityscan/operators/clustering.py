@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -368,6 +369,40 @@ def dbscan(
     return out.drop("n_neighbors", "is_core", "is_border")
 
 
+def compare_settings(
+    points: DataFrame,
+    coords: str | Sequence[str],
+    choices: Sequence[DbscanSettings],
+    dims: int | None = None,
+) -> DataFrame:
+    """One row per settings: ``eps, min_pts, n_clusters, n_core, n_border, n_noise, largest_cluster``.
+
+    Roles are those of :func:`point_roles`, and clusters those of :func:`dbscan`.
+    """
+    lay = Layout(len(coordinate_columns(coords, dims)))
+    core, border, weight = F.col("is_core"), F.col("is_border"), F.col("weight")
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, weight)), F.lit(0)).cast("long")
+
+    rows = []
+    for s in choices:
+        plan = label_positions_dense if _fine_grid(s, lay) else label_positions
+        per_cluster = plan(points, coords, s, dims).labels.groupBy("cluster_id").agg(
+            total(core).alias("core"), total(border).alias("border"), total(~core & ~border).alias("noise"),
+            total(F.lit(True)).alias("size"),
+        )
+        found = F.col("cluster_id") != 0
+        rows.append(
+            per_cluster.agg(
+                F.count_if(found).alias("n_clusters"),
+                *[F.coalesce(F.sum(r), F.lit(0)).alias(f"n_{r}") for r in ("core", "border", "noise")],
+                F.coalesce(F.max(F.when(found, F.col("size"))), F.lit(0)).alias("largest_cluster"),
+            ).select(F.lit(s.eps).alias("eps"), F.lit(s.min_pts).alias("min_pts"), "*")
+        )
+    return reduce(DataFrame.unionByName, rows)
+
+
 def point_roles(
     points: DataFrame,
     coords: str | Sequence[str] = ("lat", "lon"),

@@ -33,19 +33,23 @@ def predict(
     labelled: DataFrame,
     queries: DataFrame,
     settings: DbscanSettings,
-    coords: Sequence[str] = ("lat", "lon"),
-    query_coords: Sequence[str] | None = None,
+    coords: str | Sequence[str] = ("lat", "lon"),
+    query_coords: str | Sequence[str] | None = None,
     query_id: str = "probe_id",
+    dims: int | None = None,
 ) -> DataFrame:
-    """``<query_id>, predicted`` for every query row."""
-    query_coords = list(query_coords or coords)
-    layout = Layout(len(coords))
+    """``<query_id>, predicted`` for every query row.
+
+    Coordinates are named columns, or one array column of ``dims`` entries.
+    """
+    columns = coordinate_columns(coords, dims)
+    layout = Layout(len(columns))
     model = labelled.select(
-        *[c.alias(n) for c, n in zip(coordinate_columns(coords), layout.coords)], "cluster_id"
+        *[c.alias(n) for c, n in zip(columns, layout.coords)], "cluster_id"
     ).groupBy(*layout.coords, "cluster_id").agg(F.count(F.lit(1)).alias("weight"))
     q = queries.select(
         F.col(query_id).alias("probe_id"),
-        *[c.alias(n) for c, n in zip(coordinate_columns(query_coords), layout.coords)],
+        *[c.alias(n) for c, n in zip(coordinate_columns(query_coords or coords, dims), layout.coords)],
     )
     valid = q.dropna(subset=layout.coords)
     hits = probe_join(valid, layout, model, layout, settings.eps, settings.metric)

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densityscan.functions.ground import GROUND_METRES, surface_point
 from densityscan.operators import clustering, explore, points as points_mod, spatial, summary
-from densityscan.plans import fleet, jobs, model as model_mod
+from densityscan.plans import fleet, jobs, model as model_mod, trips
 from densityscan.runtime import scratch_path
 from densityscan.settings import DbscanSettings
 from densityscan.sources import fixes as fixes_mod, sinks, traces, vectors
@@ -163,6 +164,27 @@ def fix_table_upsert(spark, folder):
     return fleet.fix_table_upsert(_t(spark, folder, "gps_fixes"), scratch_path(spark, "fixtable"))
 
 
+def vector_model_train_and_score(spark, folder):
+    """Train on all numeric point files but the newest by name, and score that one's points."""
+    lines = _t(spark, folder, "vector_lines")
+    d = vectors.majority_dimension(lines)
+    newest = F.col("file_name") == F.lit(lines.agg(F.max("file_name")).first()[0])
+    path = scratch_path(spark, "vector-model")
+    model_mod.train(vectors.read_points_csv(lines.where(~newest), d), VECTORS, "coords", dims=d).save(path)
+    loaded = model_mod.DbscanModel.load(spark, path)
+    return loaded.predict(vectors.read_points_csv(lines.where(newest), d), query_id="point_id")
+
+
+def custom_distance_model(spark, folder):
+    """Cluster fixes by metres on the ground and score every probe location with the reloaded model."""
+    here = surface_point(F.col("lat"), F.col("lon")).alias("here")
+    path = scratch_path(spark, "ground-model")
+    settings = DbscanSettings(eps=11.0, min_pts=3, metric=GROUND_METRES)
+    model_mod.train(_valid(spark, folder).select("point_id", here, "measure"), settings, "here", dims=3).save(path)
+    loaded = model_mod.DbscanModel.load(spark, path, GROUND_METRES)
+    return loaded.predict(_t(spark, folder, "probe_points").select("probe_id", here))
+
+
 # ------------------------------------------------------------------ points and joins
 
 
@@ -360,6 +382,18 @@ def predict_border_as_noise(spark, folder):
     return m.predict(_t(spark, folder, "probe_points"))
 
 
+def cluster_settings_sweep(spark, folder):
+    """Clusters, roles and largest cluster of the valid fixes under nine combinations of settings."""
+    choices = [DEFAULTS.with_eps(e).with_min_pts(m) for e in (1e-4, 8e-4, 16e-4) for m in (2, 3, 6)]
+    return clustering.compare_settings(_valid(spark, folder), GPS, choices)
+
+
+def trace_fix_dbscan(spark, folder):
+    """Cluster the fixes of the tracker exports, cleaned like decoded messages."""
+    points = traces.trace_points(traces.ingest_trace_exports(_t(spark, folder, "trace_lines")))
+    return clustering.dbscan(points, GPS, DEFAULTS)
+
+
 def approx_dbscan(spark, folder):
     from densityscan.operators.approx import approx_dbscan as ad
 
@@ -428,6 +462,20 @@ def pluggable_distance(spark, folder):
     return fleet.step_metrics(_t(spark, folder, "gps_fixes"))
 
 
+def trip_session_report(spark, folder):
+    names = ("gps_fixes", "fatigue_alerts", "driver_shifts")
+    return trips.trip_session_report(*[_t(spark, folder, name) for name in names])
+
+
+def vehicle_event_map(spark, folder):
+    names = ("gps_fixes", "fatigue_alerts", "driver_shifts")
+    return trips.vehicle_event_map(*[_t(spark, folder, name) for name in names])
+
+
+def zone_visits(spark, folder):
+    return trips.zone_visits(_t(spark, folder, "gps_fixes"), _t(spark, folder, "zones"))
+
+
 def daily_hotspots(spark, folder):
     return fleet.daily_hotspots(_t(spark, folder, "gps_fixes"))
 
@@ -462,8 +510,9 @@ def incremental_dbscan(spark, folder):
     from densityscan.operators.incremental import add_points, initial_state
 
     v = _valid(spark, folder)
-    last = v.agg(F.max(F.to_date("ts"))).first()[0]
-    new_day = F.to_date("ts") == F.lit(last)
+    day = fixes_mod.utc_day(F.col("ts"))
+    last = v.agg(F.max(day)).first()[0]
+    new_day = day == F.lit(last)
     before = v.where(F.col("ts").isNull() | ~new_day)
     state = initial_state(before, GPS, DEFAULTS)
     state = add_points(state, v.where(new_day), GPS)

@@ -292,3 +292,75 @@ SELECT c.cluster_id, z.zone_id, c.n_points FROM c JOIN zones z
           ELSE c.lat < z.max_lat AND c.lon < z.max_lon END
 """
 
+
+
+# Valid fixes with a time, with their trip.
+_TRIP_FIXES = f"""
+SELECT v.*, trip_id FROM ({VALID_FIXES_SQL}) v
+JOIN (SELECT DISTINCT ON (fix_id) fix_id, trip_id FROM gps_fixes ORDER BY fix_id) t ON t.fix_id = v.point_id
+WHERE ts IS NOT NULL
+"""
+
+_SHIFTS = "SELECT DISTINCT ON (shift_id) * FROM driver_shifts ORDER BY shift_id"
+_ALERTS = "SELECT DISTINCT ON (alert_id) * FROM fatigue_alerts ORDER BY alert_id"
+
+TRIP_SESSION_REPORT_SQL = f"""
+WITH f AS ({_TRIP_FIXES}), sh AS ({_SHIFTS}), al AS ({_ALERTS}),
+s AS (SELECT device_id, trip_id, min(ts) AS t0, max(ts) AS t1 FROM f GROUP BY ALL),
+step AS (SELECT device_id, trip_id, lat AS a, lon AS b, lag(lat) OVER w AS a0, lag(lon) OVER w AS b0
+         FROM f WINDOW w AS (PARTITION BY device_id, trip_id ORDER BY ts, point_id)),
+km AS (SELECT device_id, trip_id,
+              sum(2 * 6371 * asin(sqrt(power(sin(radians(a - a0) / 2), 2)
+                  + cos(radians(a)) * cos(radians(a0)) * power(sin(radians(b - b0) / 2), 2)))) AS km
+       FROM step WHERE a0 IS NOT NULL GROUP BY ALL),
+figures AS (
+  SELECT device_id, trip_id, date_diff('microsecond', t0, t1) / 1e6 AS duration, coalesce(km, 0) AS km,
+         (SELECT count(*) FROM al WHERE al.device_id = s.device_id AND al.ts BETWEEN t0 AND t1) AS alarms,
+         (SELECT count(DISTINCT lower(trim(driver_name))) FROM sh WHERE sh.device_id = s.device_id
+          AND (sh.ts > t0 AND sh.ts <= t1 OR shift_id = (
+            SELECT arg_max(x.shift_id, (x.ts, x.shift_id)) FROM sh x WHERE x.device_id = s.device_id AND x.ts <= t0))) AS drivers
+  FROM s LEFT JOIN km USING (device_id, trip_id))
+SELECT device_id, trip_id, 'Duration' AS dtype, 'second' AS unit, CAST(duration AS DOUBLE) AS value FROM figures
+UNION ALL SELECT device_id, trip_id, 'Distance', 'kilometer', km FROM figures
+UNION ALL SELECT device_id, trip_id, 'Fatigue_nb', 'unit', alarms FROM figures
+UNION ALL SELECT device_id, trip_id, 'Driver_nb', 'unit', drivers FROM figures
+"""
+
+VEHICLE_EVENT_MAP_SQL = f"""
+WITH f AS (SELECT * FROM ({VALID_FIXES_SQL}) WHERE ts IS NOT NULL),
+e AS (SELECT 'driver' AS kind, shift_id AS event_id, device_id, ts, driver_name AS value, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon
+      FROM ({_SHIFTS})
+      UNION ALL
+      SELECT 'fatigue', alert_id, device_id, ts, CAST(level AS VARCHAR), lat, lon FROM ({_ALERTS})),
+p AS (SELECT kind, event_id, arg_max({{'lat': f.lat, 'lon': f.lon}}, (f.ts, f.point_id)) AS last_fix
+      FROM e JOIN f ON f.device_id = e.device_id AND f.ts <= e.ts GROUP BY ALL)
+SELECT e.kind, e.event_id, device_id, ts, value,
+       CASE WHEN isfinite(lat) AND isfinite(lon) THEN lat ELSE last_fix.lat END AS lat,
+       CASE WHEN isfinite(lat) AND isfinite(lon) THEN lon ELSE last_fix.lon END AS lon
+FROM e LEFT JOIN p ON p.kind = e.kind AND p.event_id = e.event_id
+"""
+
+ZONE_VISITS_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY device_id, trip_id ORDER BY ts, point_id) AS place FROM ({_TRIP_FIXES})),
+i AS (SELECT zone_id, f.*, place - row_number() OVER (PARTITION BY zone_id, device_id, trip_id ORDER BY ts, point_id) AS run
+      FROM f JOIN zones z ON lat >= min_lat AND lon >= min_lon
+       AND CASE WHEN upper_closed THEN lat <= max_lat AND lon <= max_lon ELSE lat < max_lat AND lon < max_lon END)
+SELECT zone_id, arg_min(point_id, (ts, point_id)) AS first_point_id, device_id, trip_id,
+       min(ts) AS entered_at, max(ts) AS left_at, count(*) AS n_fixes
+FROM i GROUP BY zone_id, device_id, trip_id, run
+"""
+
+
+def _outcome(eps: float, min_pts: int) -> str:
+    return f"""
+SELECT CAST({eps} AS DOUBLE) AS eps, {min_pts} AS min_pts,
+       count(DISTINCT cluster_id) FILTER (cluster_id <> 0) AS n_clusters, count(*) FILTER (is_core) AS n_core,
+       count(*) FILTER (is_border) AS n_border, count(*) FILTER (NOT is_core AND NOT is_border) AS n_noise,
+       coalesce(max(size) FILTER (cluster_id <> 0), 0) AS largest_cluster
+FROM (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS size FROM ({dbscan_sql(VALID_FIXES_SQL, eps, min_pts)}))
+"""
+
+
+CLUSTER_SETTINGS_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_outcome(eps, min_pts)})" for eps in (1e-4, 8e-4, 16e-4) for min_pts in (2, 3, 6)
+)

@@ -9,15 +9,17 @@ groups are clustered together in the same jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from densityscan.functions.distance import METRICS
 from densityscan.operators import clustering, spatial, summary
+from densityscan.plans.trips import as_of, driver_key, trip_steps
 from densityscan.runtime import cut_lineage
 from densityscan.settings import DbscanSettings
 from densityscan.sources import sinks
-from densityscan.sources.fixes import clean_fixes, clean_speed, dedup_messages, usable_position
+from densityscan.sources.fixes import clean_fixes, dedup_messages, utc_day
 
 GPS = ("lat", "lon")
 HOTSPOT = DbscanSettings(eps=8e-4, min_pts=2)
@@ -60,7 +62,7 @@ def _group_centroids(labelled: DataFrame, keys: list[str]) -> DataFrame:
 def daily_hotspots(fixes: DataFrame, settings: DbscanSettings = HOTSPOT) -> DataFrame:
     """Each UTC day clustered on its own: ``day, cluster_id, n_points, lat, lon, avg_measure``."""
     pts = clean_fixes(fixes).where(F.col("ts").isNotNull()).withColumn(
-        "day", F.to_date(F.col("ts"))
+        "day", utc_day(F.col("ts"))
     )
     labelled = clustering.dbscan(pts, GPS, settings, by=["day"])
     return _group_centroids(labelled, ["day"]).drop("first_ts", "last_ts")
@@ -91,66 +93,17 @@ def fatigue_hotspots(alerts_points: DataFrame, settings: DbscanSettings = HOTSPO
     )
 
 
-# ------------------------------------------------------------ driver attribution
-
-# Width of the time buckets that split each device's timeline for the as-of join.
-ATTRIBUTION_BUCKET_SECONDS = 3600
-
-
 def attribute_drivers(points: DataFrame, shifts: DataFrame) -> DataFrame:
     """``point_id, driver``: the driver of the latest shift of the same device at or before the fix.
 
-    An as-of join. Each device's timeline is cut into hour buckets; the shift in
-    force at a bucket's start is found on the small table of shifts and bucket
-    starts, and inside a bucket a window carries the latest shift forward. No
-    window ever spans more than one device-hour of fixes, however busy the
-    device. Ties on the shift time go to the largest shift_id; names are
-    trimmed and lower-cased; no earlier shift or a null name gives null.
+    Ties on the shift time go to the largest shift_id; names are trimmed and
+    lower-cased; no earlier shift, a null name or a fix without a time gives null.
     """
-    b = F.lit(ATTRIBUTION_BUCKET_SECONDS)
-    sh = shifts.dropDuplicates(["shift_id"]).select(
-        "device_id",
-        "ts",
-        "shift_id",
-        F.lower(F.trim("driver_name")).alias("driver"),
-    ).withColumn("bucket", F.floor(F.unix_seconds("ts") / b))
-    fx = points.where(F.col("ts").isNotNull()).select(
-        "point_id", "device_id", "ts", F.floor(F.unix_seconds("ts") / b).alias("bucket")
-    )
-    starts = fx.select("device_id", "bucket").distinct()
-    # shift in force at each bucket start (strictly before it)
-    marks = starts.select(
-        "device_id", "bucket", F.timestamp_seconds(F.col("bucket") * b).alias("ts"),
-        F.lit(0).alias("kind"), F.lit(None).cast("long").alias("shift_id"), F.lit(None).cast("string").alias("driver"),
-    )
-    tl = sh.select("device_id", "bucket", "ts", F.lit(1).alias("kind"), "shift_id", "driver").unionByName(marks)
-    w_dev = Window.partitionBy("device_id").orderBy("ts", "kind", "shift_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = tl.withColumn(
-        "_prev", F.last(F.when(F.col("kind") == 1, F.struct("shift_id", "driver")), ignorenulls=True).over(w_dev)
-    ).where(F.col("kind") == 0).select("device_id", "bucket", "_prev")
-    # inside each bucket: carry-in, shifts of the bucket, fixes
-    rows = (
-        carry.select("device_id", "bucket", F.lit(None).cast("timestamp").alias("ts"), F.lit(0).alias("kind"),
-                     F.lit(None).cast("long").alias("point_id"), F.col("_prev").alias("shift"))
-        .unionByName(
-            sh.select("device_id", "bucket", "ts", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("point_id"),
-                      F.struct("shift_id", "driver").alias("shift"))
-        )
-        .unionByName(
-            fx.select("device_id", "bucket", "ts", F.lit(2).alias("kind"), "point_id",
-                      F.lit(None).cast("struct<shift_id:bigint,driver:string>").alias("shift"))
-        )
+    drivers = shifts.dropDuplicates(["shift_id"]).select(
+        "device_id", "ts", "shift_id", driver_key(F.col("driver_name")).alias("driver")
     )
-    w = Window.partitionBy("device_id", "bucket").orderBy(
-        F.col("ts").asc_nulls_first(), "kind", F.col("shift.shift_id")
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    current = F.last("shift", ignorenulls=True).over(w)
-    # fixes in buckets without shifts still see the carry-in row (ts null sorts first)
-    attributed = rows.withColumn("_cur", current).where(F.col("kind") == 2)
-    with_driver = attributed.select("point_id", F.col("_cur.driver").alias("driver"))
-    return points.select("point_id").join(with_driver, "point_id", "left")
+    found = as_of(points.select("point_id", "device_id", "ts"), drivers, "device_id", "shift_id", "shift")
+    return found.select("point_id", "shift.driver")
 
 
 def driver_hotspots(fixes: DataFrame, shifts: DataFrame, settings: DbscanSettings = HOTSPOT) -> DataFrame:
@@ -188,7 +141,7 @@ def hotspot_changes_between_weeks(
     from densityscan.operators.points import Layout
 
     pts = clean_fixes(fixes).where(F.col("ts").isNotNull()).withColumn(
-        "week", F.date_trunc("week", F.col("ts")).cast("date")
+        "week", F.trunc(utc_day(F.col("ts")), "week")
     )
     labelled = clustering.dbscan(pts, GPS, settings, by=["week"])
     cen = cut_lineage(_group_centroids(labelled, ["week"]).select("week", "cluster_id", "n_points", "lat", "lon"))
@@ -246,7 +199,7 @@ def late_fix_report(fixes: DataFrame, late_after: float = LATE_AFTER_SECONDS) ->
         F.col("ts").isNotNull()
     )
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
-    return d.select("device_id", F.to_date("ts").alias("day"), delay.alias("delay")).groupBy(
+    return d.select("device_id", utc_day(F.col("ts")).alias("day"), delay.alias("delay")).groupBy(
         "device_id", "day"
     ).agg(
         F.count(F.lit(1)).alias("n_fixes"),
@@ -255,50 +208,6 @@ def late_fix_report(fixes: DataFrame, late_after: float = LATE_AFTER_SECONDS) ->
     )
 
 
-# Trips are cut into buckets of this many seconds for ordering, so a parked
-# vehicle's day-long trip never sorts in one task.
-STEP_BUCKET_SECONDS = 3600
-
-
-def trip_steps(fixes: DataFrame) -> DataFrame:
-    """Consecutive valid fixes of each trip (ordered by ts, then fix_id) with both positions.
-
-    ``point_id, prev_point_id, lat, lon, prev_lat, prev_lon``; the first fix of a
-    trip has no row. Each trip is cut into hour buckets: inside a bucket a
-    window gives the predecessor; the first fix of a bucket takes the last fix
-    of the trip's previous non-empty bucket, found on the small table of
-    bucket ends. No window spans more than one trip-hour.
-    """
-    d = dedup_messages(fixes.select("fix_id", "trip_id", "ts", "lat", "lon")).where(
-        F.col("ts").isNotNull() & usable_position(F.col("lat"), F.col("lon"))
-    ).withColumn("bucket", F.floor(F.unix_seconds("ts") / F.lit(STEP_BUCKET_SECONDS)))
-    w = Window.partitionBy("trip_id", "bucket").orderBy("ts", "fix_id")
-    inner = d.select(
-        "trip_id",
-        "bucket",
-        F.col("fix_id").alias("point_id"),
-        "lat",
-        "lon",
-        F.lag(F.struct("fix_id", "lat", "lon")).over(w).alias("prev"),
-    )
-    ends = d.groupBy("trip_id", "bucket").agg(
-        F.max_by(F.struct("fix_id", "lat", "lon"), F.struct("ts", "fix_id")).alias("last")
-    )
-    wb = Window.partitionBy("trip_id").orderBy("bucket")
-    carry = ends.select("trip_id", "bucket", F.lag("last").over(wb).alias("carry"))
-    joined = inner.join(carry, ["trip_id", "bucket"]).withColumn(
-        "prev", F.coalesce("prev", "carry")
-    )
-    return joined.where(F.col("prev").isNotNull()).select(
-        "point_id",
-        "lat",
-        "lon",
-        F.col("prev.fix_id").alias("prev_point_id"),
-        F.col("prev.lat").alias("prev_lat"),
-        F.col("prev.lon").alias("prev_lon"),
-    )
-
-
 def step_lengths(fixes: DataFrame) -> DataFrame:
     """``point_id, prev_point_id, distance``: Euclidean length of each trip step (degrees)."""
     s = trip_steps(fixes)
@@ -313,54 +222,42 @@ def step_metrics(fixes: DataFrame) -> DataFrame:
     return s.select("point_id", *[m.distance(a, b).alias(name) for name, m in METRICS.items()])
 
 
-def merge_fix_batch(batch: DataFrame, table_path: str) -> int:
+def merge_fix_batch(batch: DataFrame, table_path: str) -> None:
     """Merge a batch of decoded messages into the fix table at ``table_path``, keyed by fix_id.
 
-    The table is a series of snapshots ``v=00000001, v=00000002, ...``; a merge
-    writes the union of the current snapshot and the batch, one row per fix_id,
-    as the next snapshot, and a snapshot counts only once its write committed
-    (``_SUCCESS``). Replaying a batch, merging in any order, or rerunning after a
-    stop therefore never duplicates or loses a fix. Returns the new version.
+    The table is partitioned by the UTC day of arrival. A resent message is an
+    exact copy, so its first copy is on the same day: the batch is compared with
+    the days it touches only, and only fixes that are new are appended. Nothing
+    is rewritten. Replaying a batch, merging in any order, or rerunning after a
+    write that stopped halfway never duplicates or loses a fix. One writer at a time.
     """
-    spark = batch.sparkSession
-    current, version = current_fix_table(spark, table_path)
-    merged = batch if current is None else current.unionByName(batch)
-    merged = merged.dropDuplicates(["fix_id"])
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={nxt:08d}")
-    return nxt
-
-
-def current_fix_table(spark, table_path: str) -> tuple[DataFrame | None, int]:
-    """The latest committed snapshot of a fix table and its version (None, 0 when empty)."""
-    jvm = spark._jvm
-    hconf = spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(hconf)
-    if not fs.exists(path):
-        return None, 0
-    best = 0
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            best = max(best, int(name[2:]))
-    if best == 0:
-        return None, 0
-    return spark.read.parquet(f"{table_path}/v={best:08d}"), best
-
-
-def fix_table_upsert(fixes: DataFrame, table_path: str, batch_column: str = "received_at") -> DataFrame:
-    """Merge ``fixes`` into the table in batches by UTC week of ``batch_column``; return the table.
+    batch = batch.withColumn("day", utc_day(F.col("received_at"))).dropDuplicates(["fix_id"])
+    table = fix_table(batch, table_path)
+    if table is not None:
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        known = table.where(F.col("day").isin(days)).select("day", "fix_id")
+        batch = cut_lineage(batch.join(known, ["day", "fix_id"], "left_anti"))
+    batch.write.mode("append").partitionBy("day").parquet(table_path)
+
+
+def fix_table(like: DataFrame, table_path: str) -> DataFrame | None:
+    """The fix table at ``table_path`` with the columns of ``like``; None before the first merge."""
+    try:
+        return like.sparkSession.read.schema(like.schema).parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def fix_table_upsert(fixes: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``fixes`` into the table in batches by UTC week of arrival; return the table.
 
     The first batch is merged twice to show that replaying changes nothing.
     """
-    spark = fixes.sparkSession
-    week = F.date_trunc("week", F.col(batch_column))
-    weeks = [r[0] for r in fixes.select(week.alias("w")).distinct().orderBy("w").collect()]
-    for i, w in enumerate(weeks):
-        batch = fixes.where(week == F.lit(w))
-        merge_fix_batch(batch, table_path)
-        if i == 0:
-            merge_fix_batch(batch, table_path)
-    table, _ = current_fix_table(spark, table_path)
-    return table
+    week = F.trunc(utc_day(F.col("received_at")), "week")
+    weeks = [r.week for r in fixes.select(week.alias("week")).distinct().orderBy("week").collect()]
+    for w in weeks[:1] + weeks:
+        merge_fix_batch(fixes.where(week == F.lit(w)), table_path)
+    table = fix_table(fixes, table_path)
+    return fixes if table is None else table.select(*fixes.columns)

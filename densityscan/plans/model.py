@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densityscan.functions.distance import Metric
 from densityscan.operators import clustering, predict as predict_mod
 from densityscan.settings import DbscanSettings
 
@@ -23,11 +24,16 @@ from densityscan.settings import DbscanSettings
 class DbscanModel:
     points: DataFrame
     settings: DbscanSettings
-    coords: tuple[str, ...] = ("lat", "lon")
+    coords: str | tuple[str, ...] = ("lat", "lon")
+    dims: int | None = None  # of an array column of coordinates
 
-    def predict(self, queries: DataFrame, query_coords: Sequence[str] | None = None, query_id: str = "probe_id") -> DataFrame:
+    def predict(
+        self, queries: DataFrame, query_coords: str | Sequence[str] | None = None, query_id: str = "probe_id"
+    ) -> DataFrame:
         """Cluster each query row would join, -1 for a new cluster, 0 for noise."""
-        return predict_mod.predict(self.points, queries, self.settings, self.coords, query_coords, query_id)
+        return predict_mod.predict(
+            self.points, queries, self.settings, self.coords, query_coords, query_id, self.dims
+        )
 
     def noise_points(self) -> DataFrame:
         return clustering.noise_points(self.points)
@@ -39,31 +45,38 @@ class DbscanModel:
         """Write points and settings; an existing folder is an error unless ``overwrite``."""
         mode = "overwrite" if overwrite else "errorifexists"
         self.points.write.mode(mode).parquet(f"{path}/points")
-        meta = dict(self.settings.to_dict(), coords=list(self.coords))
+        meta = dict(self.settings.to_dict(), coords=self.coords, dims=self.dims)
         spark = self.points.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(mode).text(
             f"{path}/settings"
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DbscanModel:
+    def load(cls, spark: SparkSession, path: str, metric: Metric | None = None) -> DbscanModel:
+        """Read a saved model. ``metric`` is needed if it was trained with one that is not built in."""
         meta = json.loads(spark.read.text(f"{path}/settings").first()["value"])
-        coords = tuple(meta.pop("coords"))
-        return cls(spark.read.parquet(f"{path}/points"), DbscanSettings.from_dict(meta), coords)
+        coords = meta["coords"] if isinstance(meta["coords"], str) else tuple(meta["coords"])
+        points = spark.read.parquet(f"{path}/points")
+        return cls(points, DbscanSettings.from_dict(meta, metric), coords, meta.get("dims"))
 
 
 def train(
     points: DataFrame,
     settings: DbscanSettings | None = None,
-    coords: Sequence[str] = ("lat", "lon"),
+    coords: str | Sequence[str] = ("lat", "lon"),
     measure: str | None = "measure",
+    dims: int | None = None,
 ) -> DbscanModel:
-    """Cluster ``points`` (``point_id`` + coordinates [+ measure]) into a model."""
+    """Cluster ``points`` (``point_id`` + coordinates [+ measure]) into a model.
+
+    Coordinates are named columns, or one array column of ``dims`` entries.
+    """
     settings = settings or DbscanSettings()
-    cols = ["point_id", *coords] + ([measure] if measure else [])
-    labelled = clustering.dbscan(points.select(*cols), list(coords), settings)
+    coords = coords if isinstance(coords, str) else tuple(coords)
+    cols = ["point_id", *([coords] if isinstance(coords, str) else coords)] + ([measure] if measure else [])
+    labelled = clustering.dbscan(points.select(*cols), coords, settings, dims)
     if measure and measure != "measure":
         labelled = labelled.withColumnRenamed(measure, "measure")
     elif not measure:
         labelled = labelled.withColumn("measure", F.lit(0.0))
-    return DbscanModel(labelled, settings, tuple(coords))
+    return DbscanModel(labelled, settings, coords, dims)

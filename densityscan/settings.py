@@ -48,11 +48,14 @@ class DbscanSettings:
         }
 
     @classmethod
-    def from_dict(cls, d: dict) -> DbscanSettings:
+    def from_dict(cls, d: dict, metric: Metric | None = None) -> DbscanSettings:
+        """Settings from :meth:`to_dict`. A metric that is not built in must be given again."""
+        if metric is not None and metric.name != d["metric"]:
+            raise ValueError(f"the settings were made with metric {d['metric']!r}, not {metric.name!r}")
         return cls(
             eps=float(d["eps"]),
             min_pts=int(d["min_pts"]),
-            metric=get_metric(d["metric"]),
+            metric=get_metric(metric or d["metric"]),
             border_as_noise=bool(d["border_as_noise"]),
         )
 

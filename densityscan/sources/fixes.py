@@ -25,6 +25,11 @@ def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def usable_position(lat: Column, lon: Column) -> Column:
     """Both coordinates finite, in range, and not the (0, 0) placeholder."""
     return (

@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from densityscan.sources.fixes import finite
+from densityscan.sources.fixes import clean_speed, finite, usable_position
 
-# Split on semicolons that are outside double quotes.
-_FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its semicolon: plain characters and quoted parts; a quote that never closes runs to the line's end.
+_FIELD = r';((?:[^";]++|"[^"]*+(?:"|$))*+)'
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Timestamps of the exports: date, time and up to six fraction digits, read as UTC.
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+TS_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]X"
 # Zero-based positions of the fields the readers use.
 LAT_FIELD, LON_FIELD, ALT_FIELD, HEADING_FIELD, SPEED_FIELD = 1, 2, 3, 4, 5
 MIN_FIELDS = 6
@@ -47,29 +48,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _stripped(f: Column) -> Column:
+    return F.regexp_replace(f, r"^\s+|\s+$", "")
+
+
 def _unquote(f: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"), '""', '"')
+    return F.regexp_replace(F.regexp_replace(_stripped(f), r'^"(.*)"$', "$1"), '""', '"')
 
 
 def _to_double(f: Column) -> Column:
-    cleaned = F.regexp_replace(F.trim(f), ",", ".")
-    return cleaned.try_cast("double")
+    """Null unless the field is written as a plain decimal number."""
+    cleaned = F.regexp_replace(_stripped(f), ",", ".")
+    return F.when(cleaned.rlike(_NUMBER), cleaned.try_cast("double"))
+
+
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, computed once per row however often later steps use them.
+
+    They go through a one-row generator, which the optimizer does not copy into filters and selects.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (line without BOM and trailing CR), ``fields`` (unquoted) and ``kind``.
+    """Add ``text`` (line without BOM and trailing CR), ``fields`` (unquoted), ``numbers`` and ``kind``.
 
+    ``numbers`` holds the fields' values, null where a field is not a number.
     ``kind`` is ``blank``, ``header`` (first field is ``ts``, case ignored) or ``data``.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
-    fields = F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
-    # The split goes through a one-row generator: later filters cannot be
-    # pushed below it, so each line is split once, not once per use.
-    parsed = F.inline(F.array(F.struct(text.alias("text"), fields.alias("fields"))))
-    with_fields = lines.select("*", parsed)
-    first = F.lower(F.trim(F.regexp_replace(F.col("fields")[0], '["\ufeff]', "")))
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD), F.lit(1)), _unquote)
+    with_fields = _once(_once(lines, text=text, fields=fields), numbers=F.transform("fields", _to_double))
+    first = _header_name(F.col("fields")[0])
     kind = (
-        F.when(F.trim(F.col("text")) == "", F.lit("blank"))
+        F.when(_stripped(F.col("text")) == "", F.lit("blank"))
         .when(first == "ts", F.lit("header"))
         .otherwise(F.lit("data"))
     )
@@ -80,6 +92,10 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
+def _number(i: int) -> Column:
+    return F.get(F.col("numbers"), i)
+
+
 def classify_trace_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind and, for data lines, typed values and a verdict.
 
@@ -87,10 +103,9 @@ def classify_trace_lines(lines: DataFrame) -> DataFrame:
     decimal_comma``. ``reason`` is ``fields`` (fewer than six), ``timestamp`` or
     ``number`` (lat, lon or speed not a finite number).
     """
-    s = split_fields(lines)
-    n = F.size("fields")
-    ts = F.try_to_timestamp(_field(0), F.lit(TS_FORMAT))
-    lat, lon, speed = _to_double(_field(LAT_FIELD)), _to_double(_field(LON_FIELD)), _to_double(_field(SPEED_FIELD))
+    s = _once(split_fields(lines), time=F.try_to_timestamp(F.concat(_field(0), F.lit("Z")), F.lit(TS_FORMAT)))
+    n, ts = F.size("fields"), F.col("time")
+    lat, lon, speed = _number(LAT_FIELD), _number(LON_FIELD), _number(SPEED_FIELD)
     data = F.col("kind") == "data"
     reason = (
         F.when(~data, F.lit(None).cast("string"))
@@ -111,8 +126,8 @@ def classify_trace_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, ts).alias("ts"),
         F.when(ok, lat).alias("lat"),
         F.when(ok, lon).alias("lon"),
-        F.when(ok, _to_double(_field(ALT_FIELD))).alias("altitude"),
-        F.when(ok, _to_double(_field(HEADING_FIELD))).alias("heading"),
+        F.when(ok, _number(ALT_FIELD)).alias("altitude"),
+        F.when(ok, _number(HEADING_FIELD)).alias("heading"),
         F.when(ok, speed).alias("speed"),
         (ok & comma).alias("decimal_comma"),
     )
@@ -126,6 +141,18 @@ def ingest_trace_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def trace_points(ingested: DataFrame) -> DataFrame:
+    """Accepted export rows as points, cleaned like decoded messages.
+
+    ``point_id, file_name, ts, lat, lon, measure``: rows of one file that agree
+    in time, position and speed are one fix, with the smallest line id.
+    """
+    fixes = ingested.where("ok").groupBy("file_name", "ts", "lat", "lon", "speed").agg(F.min("line_id").alias("point_id"))
+    return fixes.where(usable_position(F.col("lat"), F.col("lon"))).select(
+        "point_id", "file_name", "ts", "lat", "lon", clean_speed(F.col("speed")).alias("measure")
+    )
+
+
 def write_ingested(ingested: DataFrame, fix_path: str, quarantine_path: str) -> None:
     """Write accepted rows to the fix table and rejects (with reason) to the quarantine.
 
@@ -164,7 +191,7 @@ def read_geo_csv_with_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields 1, 2 (lat, lon) and 5 (speed, the measure); other fields need not parse.
     """
     s = split_fields(lines).where(F.col("kind") == "data")
-    lat, lon, speed = _to_double(_field(LAT_FIELD)), _to_double(_field(LON_FIELD)), _to_double(_field(SPEED_FIELD))
+    lat, lon, speed = _number(LAT_FIELD), _number(LON_FIELD), _number(SPEED_FIELD)
     s = s.select(
         "line_id", "file_name", lat.alias("lat"), lon.alias("lon"), speed.alias("measure"),
         _geo_reason(lat, lon, speed).alias("reason"),
@@ -200,9 +227,9 @@ def read_geo3_csv_with_rejects(lines: DataFrame, param: str = "rpm") -> tuple[Da
     )
     per_file = headers.groupBy("file_name").agg(F.min_by("pos", "line_no").alias("measure_pos"))
     data = s.where(F.col("kind") == "data").join(per_file, "file_name", "left")
-    lat, lon, speed = _to_double(_field(LAT_FIELD)), _to_double(_field(LON_FIELD)), _to_double(_field(SPEED_FIELD))
+    lat, lon, speed = _number(LAT_FIELD), _number(LON_FIELD), _number(SPEED_FIELD)
     pos = F.coalesce(F.col("measure_pos"), F.lit(0))
-    measure = F.when(pos > 0, _to_double(F.get(F.col("fields"), (pos - 1).cast("int"))))
+    measure = F.when(pos > 0, F.get(F.col("numbers"), (pos - 1).cast("int")))
     reason = (
         F.when(F.size("fields") < MIN_FIELDS, F.lit("fields"))
         .when(pos <= 0, F.lit("no_measure_field"))

@@ -43,6 +43,10 @@ CASES = [
     ("fatigue_hotspots", catalog.fatigue_hotspots, sql.FATIGUE_HOTSPOTS_SQL),
     ("driver_hotspots", catalog.driver_hotspots, sql.DRIVER_HOTSPOTS_SQL),
     ("hotspot_zone_overlap", catalog.hotspot_zone_overlap, sql.HOTSPOT_ZONE_OVERLAP_SQL),
+    ("trip_session_report", catalog.trip_session_report, sql.TRIP_SESSION_REPORT_SQL),
+    ("vehicle_event_map", catalog.vehicle_event_map, sql.VEHICLE_EVENT_MAP_SQL),
+    ("zone_visits", catalog.zone_visits, sql.ZONE_VISITS_SQL),
+    ("cluster_settings_sweep", catalog.cluster_settings_sweep, sql.CLUSTER_SETTINGS_SWEEP_SQL),
 ]
 
 
