@@ -133,8 +133,10 @@ def hamming_links(prints: DataFrame, bits: int) -> DataFrame:
     near-equal fingerprints costs one link each.
     """
     radius = (bits - 1) // 2 if bits else 0
-    levels = min(MAX_LEVELS, max(0, math.ceil(math.log2(max(1, prints.count()) / SHARD_SIZE))))
-    picked = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(SHARD_SIZE // SAMPLE_PER_SHARD)) == 0)
+    n = max(1, prints.count())
+    levels = min(MAX_LEVELS, max(0, math.ceil(math.log2(n / SHARD_SIZE))))
+    # the driver fits the trees on a bounded sample, at most about 2 * SAMPLE_PER_SHARD << MAX_LEVELS values
+    picked = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, n // (SAMPLE_PER_SHARD << levels)))) == 0)
     sample = picked.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64) if levels else np.zeros(0, np.uint64)
     trees = [VantageTree(sample >> np.uint64(shift) & HALF, levels, shift) for shift in (0, 32)]
 
