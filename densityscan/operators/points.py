@@ -41,7 +41,8 @@ def coordinate_columns(coords: str | Sequence[str], dims: int | None = None) ->
     if isinstance(coords, str):
         if dims is None:
             raise ValueError("an array coordinate column needs its dimension")
-        return [F.col(coords)[i].cast("double") for i in range(dims)]
+        # get, not []: filters on coordinates may run before the one that drops ragged rows
+        return [F.get(F.col(coords), i).cast("double") for i in range(dims)]
     return [F.col(c).cast("double") for c in coords]
 
 
