@@ -14,6 +14,8 @@ with their position's shard can broadcast it.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,63 +25,70 @@ from densityscan.runtime import cut_lineage
 POSITIONS = 1 << 16
 VIRTUAL_NODES = 128
 
-#: A shard is full at its fair part of the bytes times this.
-HEADROOM = 1.001
+#: Rounds with the fair part as the limit of a shard, and how far the next round goes beyond it. That doubles from round to round.
+FAIR_ROUNDS = 5
+FIRST_EXCESS = 0.005
 
 
 def _ring(shards: DataFrame) -> DataFrame:
-    """``position, shard``: the first of ``shards`` at or after every ring position."""
+    """``spot, next, node``: the first of ``shards`` at or after every ring position, and where it stands."""
     nodes = (
         shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(VIRTUAL_NODES))).alias("node"))
-        .groupBy(F.pmod(F.xxhash64("shard", "node"), F.lit(POSITIONS)).alias("position"))
+        .groupBy(F.pmod(F.xxhash64("shard", "node"), F.lit(POSITIONS)).alias("spot"))
         .agg(F.min("shard").alias("shard"))
+        .select("spot", F.struct(F.col("shard"), F.col("spot").alias("node")).alias("own"))
     )
     # walked from the top down, the last node seen is the first one clockwise
-    ahead = Window.orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lowest = nodes.select(F.min_by("shard", "position").alias("lowest"))
-    every = shards.sparkSession.range(POSITIONS).select(F.col("id").alias("position"))
+    ahead = Window.orderBy(F.desc("spot")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lowest = nodes.select(F.min_by("own", "spot").alias("lowest"))
+    every = shards.sparkSession.range(POSITIONS).select(F.col("id").alias("spot"))
     return (
-        every.join(nodes, "position", "left")
-        .withColumn("ahead", F.last("shard", ignorenulls=True).over(ahead))
-        .select("position", F.coalesce("ahead", lowest.scalar()).alias("shard"))
+        every.join(nodes, "spot", "left")
+        .withColumn("ahead", F.last("own", ignorenulls=True).over(ahead))
+        .select("spot", F.coalesce("ahead", lowest.scalar()).alias("found"))
+        .select("spot", F.col("found.shard").alias("next"), "found.node")
     )
 
 
 def place(ledger: DataFrame, n_shards: int) -> DataFrame:
-    """Shard of every ring position of ``ledger`` (``position, bytes, n``).
+    """``position, bytes, n, shard`` for every ring position of ``ledger`` (``position, bytes, n``).
 
-    In each round the positions without a shard go to their next shard with
-    room, which takes the largest ones first until it is full. A round that
-    leaves positions over has filled a shard, so there are at most
-    ``n_shards`` rounds.
+    In each round, positions without a shard ask the next shard that has less
+    than its fair part, which takes the largest ones that fit; the others go on
+    clockwise from there. Large positions start first, as they would not fit
+    between small ones later. The limit is the fair part at first and grows for
+    what fits nowhere, so every position finds a shard in the end.
     """
     spark = ledger.sparkSession
     shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    full = ledger.agg(F.coalesce(F.sum("bytes"), F.lit(0)) * HEADROOM / n_shards).first()[0]
-    placed = ledger.withColumn("shard", F.lit(None).cast("int"))
-    for _ in range(n_shards + 1):
+    total, largest = ledger.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0))).first()
+    placed = ledger.withColumns({"shard": F.lit(None).cast("int"), "spot": F.col("position")})
+    fair = max(1.0, total / n_shards)
+    for turn in itertools.count():
+        limit = fair * (1 + (FIRST_EXCESS * 2 ** (turn - FAIR_ROUNDS) if turn >= FAIR_ROUNDS else 0))
         loads = shards.join(placed.groupBy("shard").agg(F.sum("bytes").alias("load")), "shard", "left").select(
             "shard", F.coalesce("load", F.lit(0)).alias("load")
         )
-        room = loads.where(F.col("load") < full)
-        before = (
+        room = loads.where(F.col("load") < fair)
+        earlier = (
             Window.partitionBy("next")
             .orderBy(F.desc("bytes"), "position")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        waiting = (
-            placed.where(F.col("shard").isNull())
+        before = F.col("load") + F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
+        fits = (before < fair) & (before + F.col("bytes") <= limit) | (before == 0)
+        asks = F.col("shard").isNull() & (F.col("bytes") >= largest // 4 ** (turn + 1))
+        asked = (
+            placed.where(asks)
             .drop("shard")
-            .join(_ring(room).withColumnRenamed("shard", "next"), "position")
+            .join(_ring(room), "spot")
             .join(room.withColumnRenamed("shard", "next"), "next")
-            .withColumn("shard", F.when(F.col("load") + F.coalesce(F.sum("bytes").over(before), F.lit(0)) < full, F.col("next")))
-        )
-        placed = cut_lineage(
-            placed.where(F.col("shard").isNotNull()).unionByName(waiting.select(*placed.columns)).coalesce(1)
+            .withColumn("shard", F.when(fits, F.col("next")))
+            .withColumn("spot", F.pmod(F.col("node") + 1, F.lit(POSITIONS)))
         )
+        placed = cut_lineage(placed.where(~asks).unionByName(asked.select(*placed.columns)).coalesce(1))
         if placed.where(F.col("shard").isNull()).isEmpty():
-            return placed
-    raise RuntimeError("positions are left without a shard")
+            return placed.drop("spot")
 
 
 def shard_rows(rows: DataFrame, key: str, size: Column, n_shards: int) -> DataFrame:
