@@ -14,8 +14,6 @@ with their position's shard can broadcast it.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +23,10 @@ from densityscan.runtime import cut_lineage
 POSITIONS = 1 << 16
 VIRTUAL_NODES = 128
 
-#: Rounds with the fair part as the limit of a shard, and how far the next round goes beyond it. That doubles from round to round.
-FAIR_ROUNDS = 5
-FIRST_EXCESS = 0.005
+#: Positions of at least the largest one's size divided by this are placed together.
+CLASS = 8
+#: A shard that must exceed its fair part is at most this many positions above the lightest one.
+LEEWAY = 1.25
 
 
 def _ring(shards: DataFrame) -> DataFrame:
@@ -53,42 +52,41 @@ def _ring(shards: DataFrame) -> DataFrame:
 def place(ledger: DataFrame, n_shards: int) -> DataFrame:
     """``position, bytes, n, shard`` for every ring position of ``ledger`` (``position, bytes, n``).
 
-    In each round, positions without a shard ask the next shard that has less
-    than its fair part, which takes the largest ones that fit; the others go on
-    clockwise from there. Large positions start first, as they would not fit
-    between small ones later. The limit is the fair part at first and grows for
-    what fits nowhere, so every position finds a shard in the end.
+    In each round the largest positions without a shard ask the next shard that
+    has room for any of them. It takes them by size until the next one would
+    exceed its fair part of all bytes; the others go on clockwise from there.
+    Small positions come last and fill the gaps. If no shard has room, the
+    lightest ones may exceed their part by what that takes, so every round
+    places something.
     """
     spark = ledger.sparkSession
     shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    total, largest = ledger.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0))).first()
+    fair = (ledger.agg(F.sum("bytes")).first()[0] or 0) / n_shards
     placed = ledger.withColumns({"shard": F.lit(None).cast("int"), "spot": F.col("position")})
-    fair = max(1.0, total / n_shards)
-    for turn in itertools.count():
-        limit = fair * (1 + (FIRST_EXCESS * 2 ** (turn - FAIR_ROUNDS) if turn >= FAIR_ROUNDS else 0))
+    waits = F.col("shard").isNull()
+    while (most := placed.where(waits).agg(F.max("bytes")).first()[0]) is not None:
         loads = shards.join(placed.groupBy("shard").agg(F.sum("bytes").alias("load")), "shard", "left").select(
-            "shard", F.coalesce("load", F.lit(0)).alias("load")
+            F.col("shard").alias("next"), F.coalesce("load", F.lit(0)).alias("load")
         )
-        room = loads.where(F.col("load") < fair)
+        limit = max(fair, loads.agg(F.min("load")).first()[0] + most * LEEWAY)
+        room = loads.where((F.col("load") <= fair) & (F.col("load") + most <= limit))
         earlier = (
             Window.partitionBy("next")
             .orderBy(F.desc("bytes"), "position")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         before = F.col("load") + F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
-        fits = (before < fair) & (before + F.col("bytes") <= limit) | (before == 0)
-        asks = F.col("shard").isNull() & (F.col("bytes") >= largest // 4 ** (turn + 1))
+        asks = waits & (F.col("bytes") >= most // CLASS)
         asked = (
             placed.where(asks)
             .drop("shard")
-            .join(_ring(room), "spot")
-            .join(room.withColumnRenamed("shard", "next"), "next")
-            .withColumn("shard", F.when(fits, F.col("next")))
+            .join(_ring(room.select(F.col("next").alias("shard"))), "spot")
+            .join(room, "next")
+            .withColumn("shard", F.when((before <= fair) & (before + F.col("bytes") <= limit), F.col("next")))
             .withColumn("spot", F.pmod(F.col("node") + 1, F.lit(POSITIONS)))
         )
         placed = cut_lineage(placed.where(~asks).unionByName(asked.select(*placed.columns)).coalesce(1))
-        if placed.where(F.col("shard").isNull()).isEmpty():
-            return placed.drop("spot")
+    return placed.drop("spot")
 
 
 def shard_rows(rows: DataFrame, key: str, size: Column, n_shards: int) -> DataFrame:
