@@ -27,6 +27,8 @@ VIRTUAL_NODES = 128
 CLASS = 8
 #: A shard that must exceed its fair part is at most this many positions above the lightest one.
 LEEWAY = 1.25
+#: Positions up to this share of a shard's fair part are small.
+SMALL = 0.001
 
 
 def _ring(shards: DataFrame) -> DataFrame:
@@ -55,9 +57,9 @@ def place(ledger: DataFrame, n_shards: int) -> DataFrame:
     In each round the largest positions without a shard ask the next shard that
     has room for any of them. It takes them by size until the next one would
     exceed its fair part of all bytes; the others go on clockwise from there.
-    Small positions come last and fill the gaps. If no shard has room, the
-    lightest ones may exceed their part by what that takes, so every round
-    places something.
+    If no shard has room, the lightest ones may exceed their part by what that
+    takes, so every round places something. Small positions come last, all
+    together, and fill each shard until it has its part.
     """
     spark = ledger.sparkSession
     shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
@@ -68,7 +70,8 @@ def place(ledger: DataFrame, n_shards: int) -> DataFrame:
         loads = shards.join(placed.groupBy("shard").agg(F.sum("bytes").alias("load")), "shard", "left").select(
             F.col("shard").alias("next"), F.coalesce("load", F.lit(0)).alias("load")
         )
-        limit = max(fair, loads.agg(F.min("load")).first()[0] + most * LEEWAY)
+        small = most <= fair * SMALL
+        limit = fair + most if small else max(fair, loads.agg(F.min("load")).first()[0] + most * LEEWAY)
         room = loads.where((F.col("load") <= fair) & (F.col("load") + most <= limit))
         earlier = (
             Window.partitionBy("next")
@@ -76,7 +79,7 @@ def place(ledger: DataFrame, n_shards: int) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         before = F.col("load") + F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
-        asks = waits & (F.col("bytes") >= most // CLASS)
+        asks = waits & (F.col("bytes") >= (0 if small else most // CLASS))
         asked = (
             placed.where(asks)
             .drop("shard")
