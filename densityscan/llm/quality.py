@@ -6,6 +6,11 @@ between languages and sources, so the limits are not constants: each
 document fails when one of its shares lies far above its own group's quartiles.
 The sketches are mergeable, so they are built by partial aggregation and a hot
 source costs no more than any other.
+
+The quartiles of a few documents say little: of three, the largest is the third
+quartile, and would always be within its own limit. A small group is therefore
+filled up with values of its language, and a rare language with values of all
+documents.
 """
 
 from __future__ import annotations
@@ -28,6 +33,11 @@ SHARES = {"symbol_share": 0.03, "mark_share": 0.08, "dup_line_share": 0.25}
 SKETCH_SIZE = 4096
 FENCE = 3.0
 
+#: Values that quartiles are taken of. A group with fewer documents is filled up to as many.
+ENOUGH = 100
+#: Shares of ordinary prose, which fill up a table that has fewer documents in all.
+PROSE = {"symbol_share": 0.0, "mark_share": 0.03, "dup_line_share": 0.0}
+
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
     """Number of words inside ``window``-word runs that occur at least twice in the text."""
@@ -108,19 +118,59 @@ def with_signals(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = (
     )
 
 
+def _filled(own: Column, n: Column, wider: Column) -> Column:
+    """``ENOUGH`` sorted values: those of the group's ``n`` documents, and for missing ones values of the wider group.
+
+    ``own`` and ``wider`` hold a group's values at ``ENOUGH`` equal steps of rank.
+    """
+
+    def spread(values: Column, count: Column) -> Column:
+        return F.filter(values, lambda _, i: F.ceil((i + 1) * count / ENOUGH) < F.ceil((i + 2) * count / ENOUGH))
+
+    known = F.least(n, F.lit(ENOUGH))
+    return F.sort_array(F.concat(spread(own, known), spread(wider, ENOUGH - known)))
+
+
 def group_limits(signals: DataFrame, groups: list[Column]) -> DataFrame:
-    """Upper limit of every share for each group: third quartile plus a multiple of the quartile distance."""
-    sketches = signals.where(~F.col("base_failed")).groupBy(*[g.alias(f"g{i}") for i, g in enumerate(groups)]).agg(
-        *[F.kll_sketch_agg_double(share, F.lit(SKETCH_SIZE)).alias(share) for share in SHARES]
+    """Upper limit of every share for each group: third quartile plus a multiple of the quartile distance.
+
+    Each of ``groups`` divides the groups of those before it, which fill it up where it is small.
+    """
+    keys = [f"g{i}" for i in range(len(groups))]
+    sketches = stored(
+        signals.where(~F.col("base_failed"))
+        .groupBy(*[g.alias(k) for g, k in zip(groups, keys)])
+        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(s, F.lit(SKETCH_SIZE)).alias(s) for s in SHARES]),
+        "quality-sketches",
     )
+    ranks = F.lit([(i + 1) / ENOUGH for i in range(ENOUGH)])
+
+    def level(depth: int) -> DataFrame:
+        """Filled values of every group by the first ``depth`` keys."""
+        merged = sketches
+        if depth < len(keys):
+            merged = sketches.groupBy(*keys[:depth]).agg(
+                F.sum("n").alias("n"), *[F.kll_merge_agg_double(s, F.lit(SKETCH_SIZE)).alias(s) for s in SHARES]
+            ).where(F.col("n") > 0)  # a table without documents has no quartiles
+        own = merged.select(*keys[:depth], "n", *[F.kll_sketch_get_quantile_double(s, ranks).alias(s) for s in SHARES])
+        if not depth:
+            wider = {s: F.array_repeat(F.lit(PROSE[s]), ENOUGH) for s in SHARES}
+        else:
+            above = level(depth - 1)
+            above = above.select(*[F.col(c).alias(f"wider_{c}") for c in above.columns])
+            if depth == 1:
+                own = own.crossJoin(F.broadcast(above))  # a single row
+            else:
+                same = [F.col(k).eqNullSafe(F.col(f"wider_{k}")) for k in keys[: depth - 1]]
+                own = own.join(above, same)
+            wider = {s: F.col(f"wider_{s}") for s in SHARES}
+        return own.select(*keys[:depth], *[_filled(F.col(s), F.col("n"), wider[s]).alias(s) for s in SHARES])
 
     def limit(share: str, room: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col(share), F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (F.col(share)[ENOUGH * part // 4 - 1] for part in (1, 3))
         return high + FENCE * (high - low) + room
 
-    return sketches.select(
-        *[f"g{i}" for i in range(len(groups))], *[limit(s, room).alias(f"max_{s}") for s, room in SHARES.items()]
-    )
+    return level(len(keys)).select(*keys, *[limit(s, room).alias(f"max_{s}") for s, room in SHARES.items()])
 
 
 def judge_quality(
@@ -134,7 +184,8 @@ def judge_quality(
 
     A document with fewer than ten words, or over a fifth of its words in
     repeated five-word runs, fails the basic checks. The others set their
-    group's limits and are kept if all their shares are within them. Rows with
+    group's limits and are kept if all their shares are within them; in a group
+    of fewer than a hundred, so do its language and then all documents. Rows with
     a null language or source form groups of their own. Repeated rows are
     judged each for itself, and an empty table gives an empty result.
 

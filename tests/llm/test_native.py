@@ -80,6 +80,27 @@ def test_quality_counts_and_verdict(spark):
     assert [r.kept for r in judge_quality(nulls).collect()] == [True, True]
 
 
+def test_small_groups_do_not_set_their_own_limits(spark):
+    """Prose and junk, both made up, in groups of one to ten documents and in a table of one."""
+    rng = random.Random(11)
+
+    def text(mark):
+        return " ".join(f"{rng.choice(['house', 'water', 'green'])}{k}{mark}" for k in range(60)) + "."
+
+    groups = [("en", "large")] * 150 + [("en", "one"), ("de", "one"), (None, "one"), ("en", None), (None, None)]
+    rows = [(text(""), *group) for group in groups]
+    for mark in ("##", "?!)"):
+        rows += [(text(mark), lang, f"only {mark}") for lang in ("en", "de", None) for _ in range(3)]
+        rows += [(text(mark if k < 4 else ""), "en", f"mixed {mark}") for k in range(10)]
+    df = spark.createDataFrame(rows, "text string, lang string, source string")
+    got = judge_quality(df).collect()
+    assert len(got) == len(rows) and not any(r.base_failed for r in got)
+    assert all(r.kept == (not re.search("[#?]", r.doc.text)) for r in got)
+    for mark in ("", "##", "?!)"):
+        alone = spark.createDataFrame([(text(mark), "en", "one")], df.schema)
+        assert [r.kept for r in judge_quality(alone).collect()] == [not mark]
+
+
 def test_shared_lines_go_everywhere(spark):
     rng = random.Random(3)
     lines = ["Terms Apply", " terms apply\t", "ÉTÉ", "été", "", "  ", *[f"line {k}" for k in range(40)]]
