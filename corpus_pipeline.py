@@ -28,11 +28,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Rows with the same id count as one document.
+    Ids may be null or repeated: a document is known by its id and its text, and
+    a null id comes after all others.
     """
-    groups = near_duplicates(docs, shingle=3, bits=3)
-    first = groups.groupBy("component_id").agg(F.count("*")).select(F.col("component_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("spot"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    groups = near_duplicates(rows, shingle=3, bits=3, doc_id="key", text="doc.text")
+    first = groups.groupBy("component_id").agg(F.count("*")).select(F.col("component_id").alias("first_key"))
+    return rows.join(first, F.col("key") == F.col("first_key"), "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from densityscan.llm import simhash
 from densityscan.llm.decontamination import contained_items
 from densityscan.llm.language import learn_profiles, predict_language
@@ -61,6 +62,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Null and repeated ids: different texts all stay, and of near copies the one with the smallest id."""
+    rng = random.Random(12)
+    a, b, c, d, e, f = (prose(rng, 300) for _ in range(6))
+    rows = [(None, a), (None, b), (None, b), (3, c), (5, c), (5, d), (5, e), (None, e), (7, f), (7, f), (8, None), (None, "")]
+    df = spark.createDataFrame([(k, t, "en", "a", "clash") for k, t in rows], DOCS)
+    got = drop_near_duplicates(spark, df, "")
+    assert got.columns == df.columns
+    want = [(None, a), (None, b), (3, c), (5, d), (5, e), (7, f), (8, None)]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(want)
+    assert drop_near_duplicates(spark, df.limit(0), "").count() == 0
+
+
 def test_trees_lose_no_link(spark, monkeypatch):
     """Many small shards and leaves, clusters of near values, and a crowd around one value."""
     monkeypatch.setattr(simhash, "SHARD_SIZE", 128)
