@@ -132,7 +132,7 @@ def hamming_links(prints: DataFrame, bits: int) -> DataFrame:
     The links of a shard are a spanning forest of its pairs, so a crowd of
     near-equal fingerprints costs one link each.
     """
-    radius = (bits - 1) // 2 if bits else 0
+    radius = bits // 2
     n = max(1, prints.count())
     levels = min(MAX_LEVELS, max(0, math.ceil(math.log2(n / SHARD_SIZE))))
     # the driver fits the trees on a bounded sample, at most about 2 * SAMPLE_PER_SHARD << MAX_LEVELS values

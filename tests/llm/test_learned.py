@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -75,7 +76,8 @@ def test_one_document_of_each_group_stays(spark):
     assert drop_near_duplicates(spark, df.limit(0), "").count() == 0
 
 
-def test_trees_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [2, 3, 4])
+def test_trees_lose_no_link(spark, monkeypatch, bits):
     """Many small shards and leaves, clusters of near values, and a crowd around one value."""
     monkeypatch.setattr(simhash, "SHARD_SIZE", 128)
     monkeypatch.setattr(simhash, "LEAF_PAIRS", 256)
@@ -86,10 +88,10 @@ def test_trees_lose_no_link(spark, monkeypatch):
         values += [centre ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(size)]
     values = sorted(set(values))
     signed = [int(v) for v in np.array(values, np.uint64).view(np.int64)]
-    links = hamming_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), 3)
+    links = hamming_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), bits)
     roots = {r.node: r.root for r in connected_components(links, "a", "b").collect()}
     got, want = defaultdict(set), defaultdict(set)
-    for value, label in zip(signed, components(values, 3)):
+    for value, label in zip(signed, components(values, bits)):
         got[roots.get(value, value)].add(value)
         want[label].add(value)
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
