@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densityscan.llm.decontamination import contained_items
+from densityscan.llm.exact_dedup import exact_duplicates
 from densityscan.llm.language import learn_profiles, predict_language
 from densityscan.llm.line_dedup import drop_shared_lines
 from densityscan.llm.mixing import mix_sources
@@ -60,6 +61,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of the documents with an equal text stays."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,33 @@ def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Data
     path = scratch_path(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ordered_sha256(pieces: DataFrame, key: str, order: Sequence[str], piece: str, separator: str) -> DataFrame:
+    """``key, sha256``: the hash of each key's pieces, joined in order with ``separator``.
+
+    The rows of a key pass through one task one by one, already sorted, so
+    that no list of them is ever held. Keys are not null.
+    """
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, state = None, None
+        for batch in batches:
+            done = []
+            for value, text in zip(batch["key"].tolist(), batch["piece"].tolist()):
+                if state is None or value != last:
+                    if state is not None:
+                        done.append((last, state.hexdigest()))
+                    last, state = value, hashlib.sha256()
+                else:
+                    state.update(separator.encode())
+                state.update(text.encode())
+            yield pd.DataFrame(done, columns=["key", "sha256"])
+        if state is not None:
+            yield pd.DataFrame([(last, state.hexdigest())], columns=["key", "sha256"])
+
+    kind = pieces.schema[key].dataType.simpleString()
+    at = [f"at{i}" for i in range(len(order))]
+    rows = pieces.select(F.col(key).alias("key"), *[F.col(c).alias(a) for c, a in zip(order, at)], F.col(piece).alias("piece"))
+    placed = rows.repartition("key").sortWithinPartitions("key", *at).select("key", "piece")
+    return placed.mapInPandas(hashes, f"key {kind}, sha256 string").withColumnRenamed("key", key)
