@@ -144,9 +144,10 @@ def mix_sources(
     is taken once. A null source is a source of its own. Groups depend on the
     data alone, so reruns agree. An empty table gives an empty result.
     """
+    id_type = docs.select(doc_id).schema[0].dataType
     rows = stored(
         docs.select(
-            F.col(doc_id).alias("id"),
+            F.col(doc_id).cast("string").alias("id"),  # as text, since pandas rounds large ids next to a null
             F.xxhash64(text).alias("spot"),
             F.col(source).cast("string").alias("source"),
             word_count(F.col(text)).alias("size"),
@@ -176,5 +177,7 @@ def mix_sources(
         settled.append(done.where(~fraction))
         open_ = done.where(fraction)
     return reduce(DataFrame.unionByName, settled).select(
-        "id", "spot", "size", "source_size", "target", (F.col("whole") + F.col("part")).cast("int").alias("copies")
+        F.col("id").cast(id_type).alias("id"),
+        *("spot", "size", "source_size", "target"),
+        (F.col("whole") + F.col("part")).cast("int").alias("copies"),
     )
