@@ -72,8 +72,21 @@ def canberra_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return _sum(terms)
 
 
+# Cell numbers beyond this are cut off there, so that stepping to the next cell cannot overflow.
+_LAST_CELL = 2.0**61
+
+
+def grid_cell(x: Column, side: float) -> Column:
+    """Number of the cell of width ``side`` that holds ``x``.
+
+    All positions too far out to number share the outermost cells. Neighbours
+    still lie in the same or adjacent cells.
+    """
+    return F.floor(F.greatest(F.lit(-_LAST_CELL), F.least(F.lit(_LAST_CELL), x / F.lit(side)))).cast("long")
+
+
 def _linear_cell_keys(x: Column, eps: float) -> list[Column]:
-    return [F.floor(x / F.lit(eps * _CELL_SLACK)).cast("long")]
+    return [grid_cell(x, eps * _CELL_SLACK)]
 
 
 def _canberra_cell_keys(x: Column, eps: float) -> list[Column]:

@@ -13,11 +13,13 @@ Semantics:
   core-to-core links merge clusters;
 * everything else is noise, cluster 0.
 
-Plan: collapse coincident points into weighted positions, one grid
-self-join for all pairs within ``eps`` (persisted: counts, core links and
-border links all read it), a union-and-sum for neighbour counts, connected
-components over core links, a grouped minimum for border points, and one join
-back to the points. Clustering within groups (``by``) adds the group columns
+Three plans give the same labels. In one or two dimensions, and with another
+plan in up to six, small cells whose points are all neighbours of each other
+are treated as one, so dense spots cost no pairs. With metrics or dimensions
+that have no such cells, one grid self-join lists all pairs within ``eps``. Each
+collapses coincident points into weighted positions first, finds connected
+components over core links and the smallest cluster near each border point, and
+joins the labels back to the points. Clustering within groups (``by``) adds the group columns
 to every key, so each group is clustered on its own in the same jobs.
 """
 
@@ -31,6 +33,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from densityscan.functions.distance import grid_cell
+from densityscan.operators.cells import CellTree, NearCells, applies, both_ways, neighbor_weights
 from densityscan.operators.components import connected_components, tiled_components
 from densityscan.operators.neighbors import position_counts, position_pairs
 from densityscan.operators.points import Layout, collapse_positions, coordinate_columns
@@ -89,7 +93,7 @@ def _cell_representatives(
     if side_of is None or per_axis < 2:
         return core.select("pos_id", F.col("pos_id").alias("rep")), []
     side = side_of(settings.eps, layout.dims)
-    cells = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f"_f{i}") for i, c in enumerate(layout.coords)]
+    cells = [grid_cell(F.col(c), side).alias(f"_f{i}") for i, c in enumerate(layout.coords)]
     keyed = core.select("pos_id", *layout.keys, *cells)
     fkeys = [*layout.keys, *[f"_f{i}" for i in range(layout.dims)]]
     rep = keyed.groupBy(*fkeys).agg(F.min("pos_id").alias("rep"))
@@ -157,23 +161,7 @@ def label_positions(
         core.select(F.col("pos_id").alias("core_id"), "core_cluster"), "core_id"
     ).groupBy("pos_id").agg(F.min("core_cluster").alias("border_cluster"))
     labels = info.join(core, "pos_id", "left").join(border, "pos_id", "left")
-    is_border = ~F.col("is_core") & F.col("border_cluster").isNotNull()
-    border_label = F.lit(0).cast("long") if settings.border_as_noise else F.col("border_cluster")
-    labels = labels.select(
-        *layout.keys,
-        *layout.coords,
-        "pos_id",
-        "weight",
-        F.col("n_neighbors").cast("long").alias("n_neighbors"),
-        "is_core",
-        is_border.alias("is_border"),
-        F.when(F.col("is_core"), F.col("core_cluster"))
-        .when(is_border, border_label)
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("cluster_id"),
-    )
-    return PositionLabels(internal, layout, cut_lineage(labels))
+    return PositionLabels(internal, layout, _final_labels(labels, layout, settings))
 
 
 # Sub-cells per fine-cell side for the witnesses that link dense cells.
@@ -238,7 +226,7 @@ def label_positions_dense(
     mp, eps, metric = settings.min_pts, settings.eps, settings.metric
     keys = layout.keys
     fkeys = [f"_f{i}" for i in range(layout.dims)]
-    fine = [F.floor(F.col(c) / F.lit(side)).cast("long").alias(f) for c, f in zip(layout.coords, fkeys)]
+    fine = [grid_cell(F.col(c), side).alias(f) for c, f in zip(layout.coords, fkeys)]
     pos = collapse_positions(internal.select("point_id", *keys, *layout.coords), layout).select("*", *fine)
     cells = pos.groupBy(*keys, *fkeys).agg(
         F.sum("weight").alias("cell_w"), F.min("pos_id").alias("cell_min")
@@ -276,7 +264,7 @@ def label_positions_dense(
     )
     # dense cells: witnesses per sub-cell, linked within eps
     t = side / WITNESS_SPLIT
-    sub = [F.floor(F.col(c) / F.lit(t)).cast("long").alias(f"_h{i}") for i, c in enumerate(layout.coords)]
+    sub = [grid_cell(F.col(c), t).alias(f"_h{i}") for i, c in enumerate(layout.coords)]
     dense_pos = info.where("dense").select(*keys, *fkeys, *layout.coords, "pos_id", "rep")
     wit = dense_pos.select("*", *sub).groupBy(*keys, *fkeys, *[f"_h{i}" for i in range(layout.dims)]).agg(
         F.min_by(F.struct(*layout.coords), F.col("pos_id")).alias("w"), F.first("rep").alias("rep")
@@ -328,10 +316,99 @@ def label_positions_dense(
         core.select(F.col("pos_id").alias("q"), "core_cluster"), "q"
     ).groupBy(F.col("p").alias("pos_id")).agg(F.min("core_cluster").alias("border_cluster"))
     labels = info.join(core, "pos_id", "left").join(border, "pos_id", "left")
+    return PositionLabels(internal, layout, _final_labels(labels, layout, settings))
+
+
+def label_positions_cells(
+    points: DataFrame,
+    coords: str | Sequence[str],
+    settings: DbscanSettings,
+    dims: int | None = None,
+    by: Sequence[str] = (),
+) -> PositionLabels:
+    """Labels in up to six dimensions without listing the pairs inside dense cells.
+
+    As in :func:`label_positions_dense`, all points of a small cell are within
+    eps of each other, and a cell with ``min_pts`` of them is all core. In more
+    than two dimensions a cell has too many possible neighbours to visit them
+    all, so the occupied ones are found from pairs of larger cells (see
+    :mod:`~densityscan.operators.cells`). The same pairs count the neighbours of
+    points in sparse cells, link cells and find the clusters of border points.
+    Cells that are already in one component are not compared any further.
+    ``n_neighbors`` is left null for positions in dense cells.
+    """
+    internal, layout = _with_internal(points, coords, dims, by)
+    mp, eps, metric = settings.min_pts, settings.eps, settings.metric
+    small = metric.linked_side(eps, layout.dims)
+    fine = max(0, math.ceil(math.log2(eps / small)))
+    side = small * 2**fine
+    if side <= eps:  # large cells must be wider than eps
+        fine, side = fine + 1, side * 2
+    places = [*layout.keys, *layout.coords]
+
+    def tree_of(positions: DataFrame) -> CellTree:
+        return CellTree.build(positions, layout, eps, metric, side, 1)
+
+    tree = tree_of(collapse_positions(internal.select("point_id", *places), layout))
+    placed = tree.positions.select("*", tree.cell(fine).alias("cell"))
+    weights = placed.groupBy("cell").agg((F.sum("weight") >= mp).alias("dense"))
+    pos = cut_lineage(placed.join(weights, "cell").select(*places, "pos_id", "weight", "cell", "dense", (~F.col("dense")).alias("sparse")))
+    counts = neighbor_weights(pos, layout, eps, metric, wanted="sparse")
+    known = pos.join(counts, "pos_id", "left").withColumn("is_core", F.col("dense") | (F.col("n_neighbors") >= mp))
+    known = cut_lineage(known)
+    reps = known.where("is_core").groupBy("cell").agg(F.min("pos_id").alias("rep"))
+    core = cut_lineage(known.where("is_core").join(reps, "cell").select(*places, "pos_id", "weight", "rep"))
+
+    # pairs of small cells with core points; most are linked by the first point of each
+    core_tree = tree_of(core)
+    facts = [F.min("rep").alias("rep"), *[F.min_by(c, "pos_id").alias(f"first{c}") for c in layout.coords]]
+    pairs = core_tree.start(core_tree.summary(0, facts))
+    for level in range(1, fine + 1):
+        pairs = core_tree.split(pairs, core_tree.summary(level, facts))
+    pairs = cut_lineage(pairs.where("lrep != rrep").select("*", F.col("lrep").alias("a"), F.col("rrep").alias("b")))
+    linked = F.col("inside") | (metric.distance(*[[F.col(f"{s}first{c}") for c in layout.coords] for s in "lr"]) <= eps)
+    roots = cut_lineage(connected_components(pairs.where(linked), "a", "b"))
+
+    def root(end: str) -> DataFrame:
+        return roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+
+    # the others are compared only between different components
+    apart = (
+        pairs.where(~linked).join(root("a"), "a", "left").join(root("b"), "b", "left")
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select(pairs.columns)
+    )
+    near = NearCells.find(core_tree, facts, start=(apart, fine), carry=["a", "b"])
+    late = near.pairs.where("inside").select("a", "b").unionByName(near.close_positions(carry=["a", "b"]).select("a", "b"))
+    late = cut_lineage(late.distinct())
+    if not late.isEmpty():
+        roots = connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(late), "a", "b")
+    clusters = core.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "pos_id", (F.coalesce("root", "rep") + 1).alias("core_cluster")
+    )
+
+    labels = cut_lineage(known.drop("cell", "dense", "sparse").join(clusters, "pos_id", "left"))
+    loose = F.count_if(~F.col("is_core")).alias("loose")
+    near = NearCells.find(
+        tree_of(labels),
+        [loose, F.min("core_cluster").alias("core_cluster")],
+        ((F.col("lloose") > 0) & F.col("rcore_cluster").isNotNull()) | ((F.col("rloose") > 0) & F.col("lcore_cluster").isNotNull()),
+    )
+    inside = near.pairs.where("inside")
+    whole = inside.select(F.col("lat").alias("at"), F.col("rcore_cluster").alias("c")).unionByName(
+        inside.select(F.col("rat").alias("at"), F.col("lcore_cluster").alias("c"))
+    ).groupBy("at").agg(F.min("c").alias("core_cluster"))
+    border = both_ways(near.close_positions(["is_core", "core_cluster"]), ["core_cluster"], ["is_core"]).unionByName(
+        near.tree.members(near.levels, "pos_id", "is_core").join(whole, "at").select("pos_id", "is_core", "core_cluster")
+    ).where("NOT is_core").groupBy("pos_id").agg(F.min("core_cluster").alias("border_cluster"))
+    return PositionLabels(internal, layout, _final_labels(labels.join(border, "pos_id", "left"), layout, settings))
+
+
+def _final_labels(labels: DataFrame, layout: Layout, settings: DbscanSettings) -> DataFrame:
+    """Label columns from ``is_core``, ``core_cluster`` and ``border_cluster``."""
     is_border = ~F.col("is_core") & F.col("border_cluster").isNotNull()
     border_label = F.lit(0).cast("long") if settings.border_as_noise else F.col("border_cluster")
-    labels = labels.select(
-        *keys,
+    return cut_lineage(labels.select(
+        *layout.keys,
         *layout.coords,
         "pos_id",
         "weight",
@@ -343,8 +420,26 @@ def label_positions_dense(
         .otherwise(F.lit(0))
         .cast("long")
         .alias("cluster_id"),
-    )
-    return PositionLabels(internal, layout, cut_lineage(labels))
+    ))
+
+
+def labelling_plan(settings: DbscanSettings, dims: int):
+    """The cheapest way to label positions: by dense cells in few dimensions, else from all pairs within eps."""
+    if _fine_grid(settings, Layout(dims)):
+        return label_positions_dense
+    return label_positions_cells if applies(settings.metric, dims) else label_positions
+
+
+def counted_labels(
+    points: DataFrame, coords: str | Sequence[str], settings: DbscanSettings, dims: int | None = None
+) -> PositionLabels:
+    """Labels with the number of neighbours of every position, in dense cells too."""
+    plan = labelling_plan(settings, len(coordinate_columns(coords, dims)))
+    found = plan(points, coords, settings, dims)
+    if plan is label_positions:
+        return found
+    counts = neighbor_weights(found.labels, found.layout, settings.eps, settings.metric)
+    return PositionLabels(found.points, found.layout, found.labels.drop("n_neighbors").join(counts, "pos_id"))
 
 
 def dbscan(
@@ -363,8 +458,7 @@ def dbscan(
     (``eps``, ``min_pts``, ``metric``, ``border_as_noise``) build the settings.
     """
     settings = settings or DbscanSettings(**kwargs)
-    lay = Layout(len(coordinate_columns(coords, dims)), len(by))
-    plan = label_positions_dense if _fine_grid(settings, lay) else label_positions
+    plan = labelling_plan(settings, len(coordinate_columns(coords, dims)))
     out = plan(points, coords, settings, dims, by).attach()
     return out.drop("n_neighbors", "is_core", "is_border")
 
@@ -387,7 +481,7 @@ def compare_settings(
 
     rows = []
     for s in choices:
-        plan = label_positions_dense if _fine_grid(s, lay) else label_positions
+        plan = labelling_plan(s, n_dims)
         per_cluster = plan(points, coords, s, dims).labels.groupBy("cluster_id").agg(
             total(core).alias("core"), total(border).alias("border"), total(~core & ~border).alias("noise"),
             total(F.lit(True)).alias("size"),
@@ -412,8 +506,7 @@ def point_roles(
 ) -> DataFrame:
     """``point_id, n_neighbors, role`` with role core, border or noise."""
     settings = settings or DbscanSettings(**kwargs)
-    lab = label_positions(points.select("point_id", *([coords] if isinstance(coords, str) else coords)), coords, settings, dims)
-    out = lab.attach()
+    out = counted_labels(points.select("point_id", *([coords] if isinstance(coords, str) else coords)), coords, settings, dims).attach()
     role = (
         F.when(F.col("is_core"), F.lit("core"))
         .when(F.col("is_border"), F.lit("border"))
@@ -431,8 +524,8 @@ def core_components(
 ) -> DataFrame:
     """``point_id, component_id`` for core points only; id = 1 + smallest point_id in it."""
     settings = settings or DbscanSettings(**kwargs)
-    lab = label_positions(points.select("point_id", *([coords] if isinstance(coords, str) else coords)), coords, settings, dims)
-    out = lab.attach()
+    plan = labelling_plan(settings, len(coordinate_columns(coords, dims)))
+    out = plan(points.select("point_id", *([coords] if isinstance(coords, str) else coords)), coords, settings, dims).attach()
     return out.where("is_core").select("point_id", F.col("cluster_id").alias("component_id"))
 
 

@@ -27,9 +27,13 @@ EXTREME_PARTS = 32
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of a double column computed over exact decimals; NaN when no values."""
-    m = F.avg(F.col(c).cast(_EXACT)).cast("double")
-    return F.coalesce(m, F.lit(float("nan")))
+    """Mean of a double column computed over exact decimals; NaN when no values.
+
+    A group with a value that no decimal holds gets the ordinary mean.
+    """
+    exact = F.try_avg(F.col(c).try_cast(_EXACT)).cast("double")
+    fits = F.count(F.col(c).try_cast(_EXACT)) == F.count(c)
+    return F.coalesce(F.when(fits, exact), F.avg(c), F.lit(float("nan")))
 
 
 def round_significant(c: Column, digits: int = 12) -> Column:
