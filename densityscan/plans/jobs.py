@@ -6,6 +6,7 @@ result as a DataFrame, after writing its files under ``out_dir``:
 * :func:`hotspot_report`: tracker exports -> labelled points, a per-cluster
   map summary and one summary file per speed band;
 * :func:`cluster_csv_job`: numeric point files -> every point with its cluster;
+* :func:`cluster_point_folder`: the same from a folder path, with a report per file;
 * :func:`nearest_neighbor_histogram_job` / :func:`neighbor_count_histogram_job`:
   numeric point files -> histogram triples that guide ``eps`` and ``min_pts``;
 * :func:`parameter_exploration_run`: tracker exports -> both histograms and the
@@ -14,13 +15,14 @@ result as a DataFrame, after writing its files under ``out_dir``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densityscan.operators import clustering, explore, summary
 from densityscan.runtime import cut_lineage
 from densityscan.settings import DbscanSettings
 from densityscan.sources import sinks, traces, vectors
+from densityscan.sources.lines import folder_files, read_lines
 
 GPS_COORDS = ("lat", "lon")
 
@@ -79,6 +81,40 @@ def cluster_csv_job(
     return labelled.select("point_id", "coords", "measure", "cluster_id")
 
 
+def cluster_point_folder(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    eps: float = 22.0,
+    min_pts: int = 129,
+    border_as_noise: bool = False,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Cluster the points of all numeric files below ``folder`` together and report per file.
+
+    Returns ``file_name, n_points, n_rejected, n_clustered, n_noise``, a row for
+    every file that holds at least one line, with or without points. Writes what :func:`cluster_csv_job` writes.
+    The dimension is that of most lines of the folder; a folder without any
+    line that is not blank raises ``ValueError``.
+    """
+    settings = DbscanSettings(eps=eps, min_pts=min_pts, border_as_noise=border_as_noise)
+    lines = cut_lineage(read_lines(spark, folder))
+    points, rejects, d = vectors.read_points_csv_with_rejects(lines, keep=("file_name",))
+    sinks.write_rejects(rejects, f"{out_dir}/rejected", overwrite)
+    labelled = cut_lineage(clustering.dbscan(points, "coords", settings, dims=d))
+    sinks.write_labeled_points(labelled, f"{out_dir}/points", d, overwrite)
+    in_cluster = F.col("cluster_id") != 0
+    counts = labelled.groupBy("file_name").agg(
+        F.count("*").alias("n_points"), F.count_if(in_cluster).alias("n_clustered"), F.count_if(~in_cluster).alias("n_noise")
+    )
+    refused = rejects.groupBy("file_name").agg(F.count("*").alias("n_rejected"))
+    names = folder_files(spark, folder).select("file_name")
+    return (
+        names.join(counts, "file_name", "left").join(refused, "file_name", "left")
+        .fillna(0).select("file_name", "n_points", "n_rejected", "n_clustered", "n_noise")
+    )
+
+
 def nearest_neighbor_histogram_job(
     lines: DataFrame, out_dir: str, buckets: int = explore.DEFAULT_BUCKETS, overwrite: bool = False
 ) -> DataFrame:

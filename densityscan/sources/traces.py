@@ -8,15 +8,17 @@ built-in string functions, so parsing runs inside whole-stage code generation
 and scales with the number of lines; there is no Python per row.
 
 The input is a *line table* ``line_id, file_name, line_no, line``;
-:func:`read_lines` builds one from text files.
+:func:`~densityscan.sources.lines.read_lines` builds one from text files.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densityscan.sources.fixes import clean_speed, finite, usable_position
+from densityscan.sources.lines import folder_files, read_lines
 
 # A field after its semicolon: plain characters and quoted parts; a quote that never closes runs to the line's end.
 _FIELD = r';((?:[^";]++|"[^"]*+(?:"|$))*+)'
@@ -28,26 +30,6 @@ LAT_FIELD, LON_FIELD, ALT_FIELD, HEADING_FIELD, SPEED_FIELD = 1, 2, 3, 4, 5
 MIN_FIELDS = 6
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Line table of the text files under ``path``.
-
-    Each export file is one trip of one device, so a file is read whole and
-    split into numbered lines; ``line_no`` counts from 1 and ``line_id`` is a
-    non-negative 64-bit hash of (file, line number), stable across runs.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("content")
-    )
-    body = F.regexp_replace("content", "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select(
-        (F.xxhash64("file_name", "pos") & F.lit(0x7FFFFFFFFFFFFFFF)).alias("line_id"),
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-    )
-
-
 def _stripped(f: Column) -> Column:
     return F.regexp_replace(f, r"^\s+|\s+$", "")
 
@@ -153,6 +135,46 @@ def trace_points(ingested: DataFrame) -> DataFrame:
     )
 
 
+_LOADED = (
+    "file_name string, line_no long, ok boolean, reason string, ts timestamp, lat double, lon double,"
+    " altitude double, heading double, speed double"
+)
+
+
+def _table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The loaded lines at ``path``; None before the first load."""
+    try:
+        return spark.read.schema(_LOADED).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def load_trace_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Add the tracker exports below ``folder`` that are not yet in the table at ``table_path``; return the table.
+
+    The table has one row per line that is neither blank nor a header:
+    ``file_name, line_no, ok, reason`` and the typed columns of
+    :func:`ingest_trace_exports`. It is partitioned by ``ok``, so that the rejected
+    lines lie apart with their reason. All new files are added in one write,
+    which either succeeds as a whole or leaves nothing that a reader sees; files
+    delivered later are picked up by the next run. One run at a time.
+    """
+    columns = "file_name", "line_no", "ok", "reason", "ts", "lat", "lon", "altitude", "heading", "speed"
+    files = folder_files(spark, folder)
+    known = _table(spark, table_path)
+    if known is not None:
+        files = files.join(known.select("file_name").distinct(), "file_name", "left_anti")
+    paths = [r.path for r in files.select("path").collect()]
+    if paths:
+        lines = read_lines(spark, folder, paths)
+        rows = classify_trace_lines(lines).where(F.col("kind") == "data").select(*columns)
+        rows.write.mode("append").partitionBy("ok").parquet(table_path)
+    table = _table(spark, table_path)
+    return spark.createDataFrame([], _LOADED) if table is None else table.select(*columns)
+
+
 def write_ingested(ingested: DataFrame, fix_path: str, quarantine_path: str) -> None:
     """Write accepted rows to the fix table and rejects (with reason) to the quarantine.
 
