@@ -23,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densityscan.functions.distance import Metric, get_metric
+from densityscan.operators import pivots
 from densityscan.operators.points import Layout, collapse_positions, normalize
 
 # The grid uses at most this many axes; more would copy rows 3**k times.
 MAX_GRID_AXES = 3
 
+# Beyond this many dimensions pivots prune better than cells.
+MANY_DIMS = 8
+
 
 def half_offsets(k: int) -> list[tuple[int, ...]]:
     """Offsets of the zero cell and of the adjacent cells whose first non-zero step is +1."""
@@ -89,12 +93,24 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def _grid_pairs(positions: DataFrame, layout: Layout, eps: float, metric: Metric) -> DataFrame:
+    """Pairs of positions in the same or adjacent cells, each once."""
+    axes = choose_grid_axes(positions, layout, eps)
+    base = positions.select(*layout.keys, *layout.coords, "pos_id", "weight")
+    celled, names = _with_cells(base, layout, metric, eps, axes)
+    left = _prefixed(celled, "l")
+    right = _prefixed(_shift_to_neighbours(celled, names, half_offsets(len(axes))), "r")
+    keys = [k for axis_names in names for k in axis_names]
+    cond = [F.col("l" + g) == F.col("r" + g) for g in layout.keys]
+    cond += [F.col("l" + k) == F.col("r" + k) for k in keys]
+    return left.join(right, on=cond, how="inner").where(~F.col("r_same_cell") | (F.col("lpos_id") < F.col("rpos_id")))
+
+
 def position_pairs(
     positions: DataFrame,
     layout: Layout,
     eps: float,
     metric: str | Metric = "euclidean",
-    axes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every unordered pair of distinct positions within ``eps`` (inclusive).
 
@@ -102,19 +118,11 @@ def position_pairs(
     ``_g.., a, b, wa, wb, distance`` with ``a < b`` (position ids), one row per pair.
     """
     metric = get_metric(metric)
-    if axes is None:
-        axes = choose_grid_axes(positions, layout, eps)
-    base = positions.select(*layout.keys, *layout.coords, "pos_id", "weight")
-    celled, names = _with_cells(base, layout, metric, eps, axes)
-    left = _prefixed(celled, "l")
-    right = _prefixed(_shift_to_neighbours(celled, names, half_offsets(len(axes))), "r")
-    keys = [k for axis_names in names for k in axis_names]
-    cond = [F.col("l" + g) == F.col("r" + g) for g in layout.keys]
-    cond += [F.col("l" + k) == F.col("r" + k) for k in keys]
     dist = metric.distance(layout.cols("l"), layout.cols("r"))
-    joined = left.join(right, on=cond, how="inner").where(
-        (~F.col("r_same_cell") | (F.col("lpos_id") < F.col("rpos_id"))) & (dist <= F.lit(eps))
-    )
+    if layout.dims > MANY_DIMS and pivots.applies(metric):
+        joined = pivots.candidate_pairs(positions, layout, eps, metric.name).where(dist <= F.lit(eps))
+    else:
+        joined = _grid_pairs(positions, layout, eps, metric).where(dist <= F.lit(eps))
     a_first = F.col("lpos_id") < F.col("rpos_id")
     return joined.select(
         *[F.col("l" + g).alias(g) for g in layout.keys],
