@@ -142,6 +142,6 @@ def embedding_points(embeddings: DataFrame) -> tuple[DataFrame, int]:
     v = v.where(ok).withColumn("_n", F.size("coords"))
     top = v.groupBy("_n").count().orderBy(F.desc("count"), F.asc("_n")).first()
     if top is None:
-        return v.drop("_n"), 0
+        return v.drop("_n"), 1
     dims = int(top["_n"])
     return v.where(F.col("_n") == dims).drop("_n"), dims

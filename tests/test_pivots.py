@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from densityscan.operators.clustering import dbscan
+from densityscan.operators.explore import kth_neighbor_distance
 from densityscan.operators.neighbors import neighbor_pairs
 from densityscan.operators.pivots import candidate_pairs
 from densityscan.operators.points import collapse_positions, normalize
 from densityscan.settings import DbscanSettings
+from densityscan.sources.fixes import embedding_points
 from tests import brute
 
 DIMS = 64
@@ -52,3 +54,9 @@ def test_clusters_of_vectors(spark):
     got = dbscan(frame(spark, v), "v", DbscanSettings(0.21, 4), DIMS).collect()
     assert {r.point_id: r.cluster_id for r in got} == brute.dbscan(dict(enumerate(v)), 0.21, 4)
     assert dbscan(frame(spark, v).limit(0), "v", DbscanSettings(0.21, 4), DIMS).count() == 0
+
+
+def test_no_vectors(spark):
+    empty, dims = embedding_points(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>"))
+    assert dbscan(empty, "coords", DbscanSettings(1.0, 4), dims).count() == 0
+    assert kth_neighbor_distance(empty, "coords", dims=dims, with_neighbor_id=True).count() == 0
