@@ -92,7 +92,7 @@ class RankClassifier:
 
     def __call__(self, text: str) -> tuple[str, float]:
         """The nearest language and how near it is, from 0 to 1; ties go to the first name."""
-        if not self.names or not text.strip():
+        if not self.names or not any(map(str.isalpha, text)):  # marks alone are no letters
             return UNKNOWN, 0.0
         own = ranked(text)
         at = np.searchsorted(self.grams, own)

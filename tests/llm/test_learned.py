@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from densityscan.llm import simhash
 from densityscan.llm.decontamination import contained_items
-from densityscan.llm.language import learn_profiles, predict_language
+from densityscan.llm.language import learn_profiles, predict_language, ranked
 from densityscan.llm.mixing import mix_sources, source_targets
 from densityscan.llm.pii import KINDS, pattern_spans, personal_data, train_tagger
 from densityscan.llm.simhash import fingerprint, hamming_links, near_duplicates
@@ -244,3 +244,10 @@ def test_tagger_learns_the_spans(spark):
     for k, text in enumerate(odd):
         base = ",".join(f"{KINDS[kind]}:{a}:{b}" for a, kind, b in pattern_spans(text or ""))
         assert got[k].base == base and set(filter(None, base.split(","))) <= set(got[k].spans.split(","))
+
+
+def test_marks_are_no_letters(spark):
+    """Made-up text of combining marks and digits only has no language."""
+    profiles = {"en": ranked(" some words ").tolist()}
+    df = spark.createDataFrame([("\u0301 12 \u0302",), ("e\u0301",)], "text string")
+    assert [r.p.lang for r in df.select(predict_language(profiles, F.col("text")).alias("p")).collect()] == ["und", "en"]
