@@ -161,7 +161,7 @@ def mix_sources(
         rows.join(targets, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("whole", F.floor(wanted + 1e-9))
         .withColumn("part", F.greatest(F.lit(0.0), wanted - F.col("whole")))
-        .withColumn("chunk", F.pmod(F.xxhash64("id", "spot"), chunks))
+        .withColumn("chunk", F.pmod(F.xxhash64(F.col("id").cast(id_type), "spot"), chunks))
         .drop("name", "docs")
     )
     levels, most = 1, (targets.agg(F.max("docs")).first()[0] or 0) / GROUP_DOCS
