@@ -111,6 +111,9 @@ class Metric:
     linked_side: Callable[[float, int], float] | None = None
     # The grid works below this radius.
     max_eps: float = math.inf
+    # Whether the distance depends on the absolute differences alone and grows with each of them.
+    # Whole boxes can then be compared.
+    by_differences: bool = False
 
     def __call__(self, a: Sequence[Column], b: Sequence[Column]) -> Column:
         return self.distance(a, b)
@@ -121,10 +124,11 @@ class Metric:
 _SHRINK = 1.0 - 1e-9
 
 EUCLIDEAN = Metric(
-    "euclidean", euclidean_distance, _linear_cell_keys, lambda eps, d: eps / math.sqrt(d) * _SHRINK
+    "euclidean", euclidean_distance, _linear_cell_keys, lambda eps, d: eps / math.sqrt(d) * _SHRINK,
+    by_differences=True,
 )
-MANHATTAN = Metric("manhattan", manhattan_distance, _linear_cell_keys, lambda eps, d: eps / d * _SHRINK)
-CHEBYSHEV = Metric("chebyshev", chebyshev_distance, _linear_cell_keys, lambda eps, d: eps * _SHRINK)
+MANHATTAN = Metric("manhattan", manhattan_distance, _linear_cell_keys, lambda eps, d: eps / d * _SHRINK, by_differences=True)
+CHEBYSHEV = Metric("chebyshev", chebyshev_distance, _linear_cell_keys, lambda eps, d: eps * _SHRINK, by_differences=True)
 CANBERRA = Metric("canberra", canberra_distance, _canberra_cell_keys, max_eps=1.0)
 
 METRICS = {m.name: m for m in (EUCLIDEAN, MANHATTAN, CHEBYSHEV, CANBERRA)}

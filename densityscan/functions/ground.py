@@ -36,4 +36,4 @@ def _linked_side(eps: float, dims: int) -> float:
     return EUCLIDEAN.linked_side(chord, dims)
 
 
-GROUND_METRES = Metric("ground_metres", _great_circle, EUCLIDEAN.cell_keys, _linked_side)
+GROUND_METRES = Metric("ground_metres", _great_circle, EUCLIDEAN.cell_keys, _linked_side, by_differences=True)

@@ -46,8 +46,8 @@ MAX_DIMS = 6
 
 
 def applies(metric: Metric, dims: int) -> bool:
-    """Whether cells can be compared by their boxes: for metrics that only look at differences, in few dimensions."""
-    return metric.linked_side is not None and dims <= MAX_DIMS
+    """Whether cells can be compared by their boxes."""
+    return metric.by_differences and metric.linked_side is not None and dims <= MAX_DIMS
 
 
 @dataclass(frozen=True)

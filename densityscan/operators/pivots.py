@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densityscan.functions.distance import Metric
+from densityscan.functions.distance import METRICS, Metric
 from densityscan.operators.nearest import NORMS
 from densityscan.operators.points import Layout
 from densityscan.runtime import cut_lineage
@@ -36,7 +36,7 @@ _MARGIN = 1e-9
 
 def applies(metric: Metric) -> bool:
     """Whether the metric is one whose distances are known to obey the triangle inequality."""
-    return metric.name in NORMS and metric.linked_side is not None
+    return metric is METRICS.get(metric.name) and metric.name in NORMS
 
 
 def to_pivots(vectors: np.ndarray, pivots: np.ndarray, norm: str) -> np.ndarray:
