@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from densityscan.operators.explore import nearest_neighbor_distances
 from densityscan.operators.sketches import occupied_cells
-from densityscan.operators.summary import cluster_extremes
+from densityscan.operators.summary import cluster_centroids, cluster_extremes
 
 
 def test_nearest_neighbour_beyond_the_euclidean_diagonal(spark):
@@ -37,3 +37,12 @@ def test_occupied_cells_are_exact_at_any_count(spark):
         F.lit(0.0).alias("lon"),
     )
     assert {tuple(r) for r in occupied_cells(df).collect()} == {(1, 400), (2, 400)}
+
+
+def test_means_with_values_that_no_decimal_holds(spark):
+    """One far value leaves the exact means of other clusters alone."""
+    rows = [(1, 1, 0.1, 30.1), (2, 1, 0.2, 29.9), (3, 2, 1e300, 1e25), (4, 2, 0.0, 3e25)]
+    df = spark.createDataFrame(rows, "point_id long, cluster_id long, lat double, measure double").withColumn("lon", F.lit(0.5))
+    got = {r.cluster_id: (r.lat, r.avg_measure) for r in cluster_centroids(df).collect()}
+    assert got[1] == (0.15, 30.0)
+    assert math.isclose(got[2][0], 5e299) and math.isclose(got[2][1], 2e25)
