@@ -73,12 +73,30 @@ class Regions:
             self.low[node] = np.minimum(self.low[2 * node], self.low[2 * node + 1])
             self.high[node] = np.maximum(self.high[2 * node], self.high[2 * node + 1])
 
-    def within(self, at: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``row, region`` of all occupied regions that a row reaches."""
+    def border(self, at: np.ndarray) -> np.ndarray:
+        """A distance that everything outside a position's region keeps from it."""
+        node, gap = np.ones(len(at), np.int64), np.full(len(at), np.inf)
+        for _ in range(self.levels):
+            side = at[np.arange(len(at)), self.axis[node]] - self.cut[node]
+            gap, node = np.minimum(gap, np.abs(side)), 2 * node + (side >= 0)
+        return gap
+
+    def fit_labels(self, region: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Which nodes hold positions of one label only, from the smallest and largest label of every region."""
+        least, most = np.full(2 ** (self.levels + 1), np.iinfo(np.int64).max), np.full(2 ** (self.levels + 1), -1)
+        least[region], most[region] = low, high
+        for node in range(2**self.levels - 1, 0, -1):
+            least[node], most[node] = min(least[2 * node], least[2 * node + 1]), max(most[2 * node], most[2 * node + 1])
+        self.only = np.where(least == most, least, -1)
+
+    def within(self, at: np.ndarray, distance: np.ndarray, label: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """``row, region`` of all occupied regions that a row reaches; with ``label``, those that hold another label."""
         rows, node = np.arange(len(at)), np.ones(len(at), np.int64)
         for level in range(self.levels + 1):
             gap = np.maximum(0, np.maximum(self.low[node] - at[rows], at[rows] - self.high[node]))
             near = (self.low[node, 0] <= self.high[node, 0]) & (NORMS[self.norm](gap.T) <= distance[rows] * (1 + 1e-12))
+            if label is not None:
+                near &= self.only[node] != label[rows]
             rows, node = rows[near], node[near]
             if level < self.levels:
                 rows, node = np.repeat(rows, 2), (2 * node[:, None] + [0, 1]).ravel()
@@ -112,13 +130,8 @@ def _nearest(queries: pd.DataFrame, points: pd.DataFrame, coords: list[str], k:
     return pd.concat(out)
 
 
-def nearest_positions(positions: DataFrame, layout: Layout, k: int, norm: str) -> DataFrame:
-    """``pos_id, other, w, distance``: for every position, candidates that include its ``k`` nearest others.
-
-    ``positions`` has distinct ``_c..``, ``pos_id`` and ``weight``. ``norm`` is a key of :data:`NORMS`.
-    """
-    coords, schema = layout.coords, "region long, pos_id long, weight long, " + ", ".join(f"{c} double" for c in layout.coords)
-    rows = positions.select("pos_id", "weight", *coords)
+def in_regions(rows: DataFrame, coords: list[str], norm: str) -> tuple[Regions, DataFrame]:
+    """Balanced regions for ``rows`` (with a ``pos_id``), and the rows with their ``region`` in front."""
     n = rows.count()
     levels = min(MAX_LEVELS, max(0, int(np.ceil(np.log2(max(n, 1) / REGION_SIZE)))))
     step = max(1, n // (SAMPLE_PER_REGION << levels))
@@ -129,9 +142,21 @@ def nearest_positions(positions: DataFrame, layout: Layout, k: int, norm: str) -
         for batch in batches:
             yield batch.assign(region=regions.of(batch[coords].to_numpy(float)))[["region", *batch.columns]]
 
+    schema = rows.select(F.lit(0).cast("long").alias("region"), "*").schema
     placed = cut_lineage(rows.mapInPandas(place, schema))
     boxes = placed.groupBy("region").agg(*[F.min(c).alias("lo" + c) for c in coords], *[F.max(c).alias("hi" + c) for c in coords])
     regions.fit_boxes(boxes.toPandas())
+    return regions, placed
+
+
+def nearest_positions(positions: DataFrame, layout: Layout, k: int, norm: str) -> DataFrame:
+    """``pos_id, other, w, distance``: for every position, candidates that include its ``k`` nearest others.
+
+    ``positions`` has distinct ``_c..``, ``pos_id`` and ``weight``. ``norm`` is a key of :data:`NORMS`.
+    """
+    coords = layout.coords
+    rows = positions.select("pos_id", "weight", *coords)
+    regions, placed = in_regions(rows, coords, norm)
 
     def at_home(group: pd.DataFrame) -> pd.DataFrame:
         return _nearest(group, group, coords, k, norm)
@@ -147,7 +172,7 @@ def nearest_positions(positions: DataFrame, layout: Layout, k: int, norm: str) -
             away = region != batch["region"].to_numpy()[row]
             yield batch.iloc[row[away]].drop(columns="reach").assign(region=region[away])
 
-    away = cut_lineage(placed.join(reach, "pos_id", "left").select("region", "pos_id", "weight", *coords, "reach").mapInPandas(visits, schema))
+    away = cut_lineage(placed.join(reach, "pos_id", "left").select("region", "pos_id", "weight", *coords, "reach").mapInPandas(visits, placed.schema))
     # a region with many visitors is compared with them in several tasks
     shares = away.groupBy("region").agg(F.ceil(F.count("*") / VISITORS).alias("shares"))
     hosts = placed.join(shares, "region").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")

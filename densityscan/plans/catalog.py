@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densityscan.functions.ground import GROUND_METRES, surface_point
-from densityscan.operators import clustering, explore, points as points_mod, spatial, summary
+from densityscan.operators import clustering, explore, hierarchy, points as points_mod, spatial, summary
 from densityscan.plans import fleet, jobs, model as model_mod, trips
 from densityscan.runtime import scratch_path
 from densityscan.settings import DbscanSettings
@@ -364,6 +364,13 @@ def core_components(spark, folder):
     return clustering.core_components(_valid(spark, folder), GPS, DEFAULTS)
 
 
+def density_hierarchy(spark, folder):
+    """Stores when each fix becomes core and when its component is absorbed; ``hierarchy.components_at`` cuts the table."""
+    target = scratch_path(spark, "density-hierarchy")
+    hierarchy.density_hierarchy(_valid(spark, folder), GPS, DEFAULTS.min_pts).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def cluster_counts(spark, folder):
     return clustering.cluster_counts(_labels(spark, folder))
 
