@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from densityscan.llm.decontamination import contained_items
+from densityscan.llm.decontamination import SHINGLE, contained_items, word_count
 from densityscan.llm.mixing import mix_sources
 from densityscan.llm.quality import judge_quality
 from densityscan.llm.sharding import shard_rows
@@ -39,9 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of a benchmark. Equal texts are searched once."""
+    """Drop the documents that contain an item of a benchmark. Equal texts are searched once.
+
+    Items of fewer than five words are left out: clean documents hold such phrases too.
+    """
+    items = read_table(spark, sf_dir, "benchmark").where(word_count(F.col("text")) >= SHINGLE)
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaks = contained_items(texts, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    leaks = contained_items(texts, items).select("doc_id").distinct()
     return docs.join(leaks.withColumnRenamed("doc_id", "leak"), F.xxhash64("text") == F.col("leak"), "left_anti")
 
 

@@ -1,7 +1,7 @@
 """Test items of benchmarks inside documents, by size-partitioned MinHash containment.
 
 An item is *contained* when a document has at least ``threshold`` of its
-distinct five-word shingles. Documents are far longer than items, so the
+distinct five-word shingles; an item of fewer words is one shingle as a whole. Documents are far longer than items, so the
 similarity of the two sets says little; what counts is how much of the item is
 there. Items are partitioned by size. In each partition an item is represented
 by its ``k`` smallest shingle hashes (a bottom-k MinHash sketch), with ``k`` one
@@ -39,6 +39,11 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text as they are compared."""
+    return F.regexp_count(normalized(text), F.lit("[^ ]+"))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -82,17 +87,18 @@ class ShingleHasher:
         return text[:n][whole], _mixed(mixed[whole])
 
 
-def shingles(rows: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
+def shingles(rows: DataFrame, key: str, text: str, short: list[int], wanted: np.ndarray | None = None) -> DataFrame:
     """``key, shingle``: the distinct shingle hashes of every text; with ``wanted``, those on that bit map.
 
-    A text of fewer than five words has none.
+    Without ``wanted``, a text of fewer than five words is one shingle. With it, shingles of as
+    many words as ``short`` lists are looked up too.
     """
     spark = rows.sparkSession
     schema = rows.select(key)
     bits = None if wanted is None else spark.sparkContext.broadcast(wanted)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher()
+        hashers = [ShingleHasher(width) for width in [*short, SHINGLE]]
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string())
             _, offsets, data = texts.buffers()
@@ -103,7 +109,14 @@ def shingles(rows: DataFrame, key: str, text: str, wanted: np.ndarray | None = N
             row = 0
             while row < len(texts):
                 stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, side="right")) - 1)
-                text, found = hasher(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
+                parts = []
+                for hasher in hashers:
+                    text, found = hasher(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
+                    if bits is None and hasher.width < SHINGLE:  # a text with one shingle of this width has no other word
+                        alone = np.bincount(text, minlength=stop - row)[text] == 1
+                        text, found = text[alone], found[alone]
+                    parts.append((text, found))
+                text, found = (np.concatenate(p) for p in zip(*parts))
                 if bits is not None:
                     spot = found >> np.uint64(64 - MAP_BITS)
                     hit = bits.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 == 1
@@ -143,13 +156,16 @@ def contained_items(
 ) -> DataFrame:
     """``doc_id, item_id, n_shared, n_shingles, containment`` for every item that a document contains.
 
-    Case and punctuation don't count. Items of fewer than five words have no
-    shingle and are never found; null and empty texts hold nothing. Documents
+    Case and punctuation don't count. Items of fewer than five words are found
+    where all their words follow each other; null and empty texts hold nothing. Documents
     or items with the same id count as one text; rows with a null id are left
     out. Other columns are ignored, and an empty table on either side gives an
     empty result.
     """
-    parts = stored(shingles(items.where(F.col(item_id).isNotNull()), item_id, text).distinct(), "item-shingles")
+    named = items.where(F.col(item_id).isNotNull())
+    sizes = named.select(word_count(F.col(text)).alias("n")).where(F.col("n").between(1, SHINGLE - 1)).distinct()
+    short = sorted(r.n for r in sizes.collect())  # four sizes at most
+    parts = stored(shingles(named, item_id, text, short).distinct(), "item-shingles")
     n = parts.groupBy("key").agg(F.count("*").alias("n"))
     sized = stored(parts.join(n, "key"), "sized-items")
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1  # of the item's size partition
@@ -160,7 +176,7 @@ def contained_items(
         .select(F.col("key").alias("item"), "shingle")
     )
     held = stored(
-        shingles(docs.where(F.col(doc_id).isNotNull()), doc_id, text, bit_map(parts)).distinct(), "held-shingles"
+        shingles(docs.where(F.col(doc_id).isNotNull()), doc_id, text, short, bit_map(parts)).distinct(), "held-shingles"
     )
     pairs = held.join(sketches, "shingle").select("key", "item").distinct()
     shared = (

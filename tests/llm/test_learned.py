@@ -99,8 +99,8 @@ def test_trees_lose_no_link(spark, monkeypatch, bits):
 
 def test_contained_items_equal_brute_force(spark):
     rng = random.Random(7)
-    items = [prose(rng, n) for n in (5, 6, 9, 14, 30, 61, 120, 4, 0)]
-    docs = [None, "", "too short", prose(rng, 40000)]
+    items = [prose(rng, n) for n in (5, 6, 9, 14, 30, 61, 120, 4, 0)] + ["Zu", "zu-za zo", "zu"]
+    docs = [None, "", "too short", prose(rng, 40000), "zu", "zu za, ZO", "za zo zu za", "zuza zo", items[7], f"a {items[7]} b", items[7][:-1]]
     for k in range(120):
         item = items[k % 8].split()
         cut = item[rng.randint(0, len(item) // 3) :]
@@ -109,9 +109,10 @@ def test_contained_items_equal_brute_force(spark):
 
     def shingles(text):
         w = re.findall(r"\w+", (text or "").lower())
-        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+        return {tuple(w[i : i + n]) for n in range(1, 6) for i in range(len(w) - n + 1)}
 
-    sets = [shingles(t) for t in items]
+    # an item of fewer than five words is one shingle as a whole
+    sets = [{s for s in shingles(t) if len(s) == min(5, len(re.findall(r"\w+", t)))} for t in items]
     want = set()
     for k, t in enumerate(docs):
         own = shingles(t)
