@@ -160,3 +160,10 @@ def test_dense_spot_next_to_sparse_points(spark):
     for mp in (3, 5):
         s = DbscanSettings(eps=0.3, min_pts=mp)
         assert labels_of(clustering.dbscan(df, ["x", "y"], s)) == brute.dbscan(pts, 0.3, mp)
+
+
+def test_settings_are_compared_on_one_table(spark):
+    pts = line(spark, [0, 1, 2, 3, 10, 11.5])
+    choices = [DbscanSettings(eps=e, min_pts=m) for e, m in ((1.0, 3), (1.5, 2), (0.5, 2))]
+    got = {tuple(r) for r in clustering.compare_settings(pts, ["x", "y"], choices).collect()}
+    assert got == {(1.0, 3, 1, 2, 2, 2, 4), (1.5, 2, 2, 6, 0, 0, 4), (0.5, 2, 0, 0, 0, 6, 0)}
