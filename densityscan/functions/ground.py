@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,4 +37,10 @@ def _linked_side(eps: float, dims: int) -> float:
     return EUCLIDEAN.linked_side(chord, dims)
 
 
-GROUND_METRES = Metric("ground_metres", _great_circle, EUCLIDEAN.cell_keys, _linked_side, by_differences=True)
+def _from_differences(d: np.ndarray) -> np.ndarray:
+    return np.arcsin(np.minimum(EUCLIDEAN.from_differences(d) / (2 * EARTH_RADIUS_M), 1.0)) * (2 * EARTH_RADIUS_M)
+
+
+GROUND_METRES = Metric(
+    "ground_metres", _great_circle, EUCLIDEAN.cell_keys, _linked_side, by_differences=True, from_differences=_from_differences
+)

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from densityscan.functions.ground import GROUND_METRES
 from densityscan.operators import regions
 from densityscan.operators.clustering import counted_labels, dbscan
 from densityscan.settings import DbscanSettings
@@ -61,3 +62,14 @@ def test_what_is_stored_grows_with_the_points(spark):
     before = stored()
     assert dbscan(frame(spark, v), "v", DbscanSettings(1.0, 150), 4).count() == len(v)
     assert stored() - before < 1000 * len(v)
+
+
+def test_metres_on_the_ground(spark):
+    """Both ways to write the distance agree, also for points a few metres apart."""
+    rng = np.random.default_rng(2)
+    a = rng.normal(size=(50, 3))
+    a *= 6_371_000.0 / np.linalg.norm(a, axis=1, keepdims=True)
+    b = a + rng.uniform(-9, 9, a.shape)
+    pairs = spark.createDataFrame([(*map(float, p), *map(float, q)) for p, q in zip(a, b)], "a double, b double, c double, x double, y double, z double")
+    got = [r[0] for r in pairs.select(GROUND_METRES.distance([pairs.a, pairs.b, pairs.c], [pairs.x, pairs.y, pairs.z])).collect()]
+    assert GROUND_METRES.from_differences(np.abs(a - b)) == pytest.approx(got, rel=1e-12)
