@@ -5,7 +5,7 @@ import pathlib
 import pytest
 
 from densityscan.plans.jobs import cluster_point_folder
-from densityscan.sources import sinks
+from densityscan.sources import sinks, traces
 from densityscan.sources.lines import read_lines
 from densityscan.sources.traces import load_trace_folder
 
@@ -67,3 +67,18 @@ def test_deliveries_of_exports(spark, out_dir):
         rows = load_trace_folder(spark, folder, table).collect()
         assert len(rows) == 3
         assert first < {tuple(r) for r in rows}
+
+
+def test_first_load_takes_the_folder_and_later_ones_the_new_files(spark, out_dir, monkeypatch):
+    """Many thousand files are not listed one by one when all of them are new."""
+    asked = []
+
+    def recorded(session, folder, paths=None):
+        asked.append(paths and [p.rsplit("/", 1)[1] for p in paths])
+        return read_lines(session, folder, paths)
+
+    monkeypatch.setattr(traces, "read_lines", recorded)
+    for name in ("x.csv", "y.csv"):
+        put(f"{out_dir}/in", name, f'{HEADER}\n"2026-03-02 08:00:00";"1";"2";"3";"4";"5"\n')
+        load_trace_folder(spark, f"{out_dir}/in", f"{out_dir}/table")
+    assert asked == [None, ["y.csv"]]
